@@ -127,3 +127,34 @@ def read_jdbc(spark: SparkSession, url: str, query: str, properties: dict | None
         reader = reader.option("partitionColumn", partition_column).option("lowerBound", lower_bound) \
             .option("upperBound", upper_bound).option("numPartitions", num_partitions or 8)
     return reader.load()
+
+
+def replace_table(df: DataFrame, destination: JdbcTarget | str, path: str | None = None) -> None:
+    """Replace a database table (JDBC) or a catalog table with ``df``.
+
+    A JDBC table is truncated and refilled, so its definition and grants stay;
+    a catalog table is rewritten at ``path`` when one is given.
+    """
+    if isinstance(destination, JdbcTarget):
+        df.write.mode("overwrite").option("truncate", True) \
+            .jdbc(destination.url, destination.table, properties=dict(destination.properties))
+    else:
+        replace_catalog_table(df, destination, path)
+
+
+def append_table(df: DataFrame, destination: JdbcTarget | str, path: str | None = None) -> None:
+    """Append ``df`` to a database or catalog table, creating the table when it does not exist."""
+    if isinstance(destination, JdbcTarget):
+        write_jdbc(df, destination, mode="append")
+        return
+    writer = df.write.mode("append").format("parquet")
+    if path and not df.sparkSession.catalog.tableExists(destination):
+        writer = writer.option("path", path)
+    writer.saveAsTable(destination)
+
+
+def read_table_at(spark: SparkSession, source: JdbcTarget | str) -> DataFrame:
+    """Read back a database table (JDBC) or a catalog table."""
+    if isinstance(source, JdbcTarget):
+        return spark.read.jdbc(source.url, source.table, properties=dict(source.properties))
+    return spark.table(source)
