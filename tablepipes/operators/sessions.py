@@ -7,23 +7,28 @@ and the event is not exempt (a purchase never opens a session, but the next
 gap is still measured from it).
 
 Plan.  Partitioning the window by user alone would put a hot user's whole
-history in one task.  Events are therefore windowed per ``(user, time
-bucket)``; the only facts that cross a bucket boundary (the previous event's
-time, and the number of sessions opened in earlier buckets) are carried by a
-small per-(user, bucket) table whose per-user size is bounded by the number
-of buckets.  Global session numbers come from per-user session counts and
-:func:`tablepipes.operators.numbering.prefix_offsets`.  Every join below is
-on ``(user, bucket)`` or on user over the small tables, so the events are
-shuffled once.
+history in one task.  Events are shuffled once, by ``(user, time bucket)``,
+and everything local to a bucket is computed in that window: gaps inside the
+bucket and a running count of sessions opened after its first event.  Only
+the first event of a bucket depends on earlier buckets (its gap is measured
+from the previous bucket's last event), so each bucket is reduced to one
+summary row (first and last time, first action, sessions opened inside).  A
+window over the summaries, whose per-user size is bounded by the number of
+buckets, decides whether each bucket's first event opens a session and how
+many sessions earlier buckets opened.  Global session numbers come from
+per-user session counts and :func:`tablepipes.operators.numbering.prefix_offsets`.
+The summaries join back on ``(user, bucket)``, the partitioning the events
+already have, so the events never move a second time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablepipes.functions.columns import whole_minutes
 from tablepipes.operators.numbering import prefix_offsets
+from tablepipes.session import cut_lineage
 
 
 def sessionize(events: DataFrame, *, user_col: str = "user_id", time_col: str = "timestamp",
@@ -37,36 +42,50 @@ def sessionize(events: DataFrame, *, user_col: str = "user_id", time_col: str =
     ``(time, *order_cols)`` never open a session after the first of them, so
     repeats share a session.
     """
-    user, ts = F.col(user_col), F.col(time_col)
+    ts = F.col(time_col)
     keys = [user_col, "_bucket"]
-    rows = events.withColumn("_bucket", F.date_trunc(bucket_unit, ts))
 
-    last_in_bucket = rows.groupBy(*keys).agg(F.max(time_col).alias("_last"))
-    by_bucket = Window.partitionBy(user_col).orderBy("_bucket")
-    carried = last_in_bucket.select(*keys, F.lag("_last").over(by_bucket).alias("_carried_prev"))
+    def opens(gap: Column, action: Column) -> Column:
+        cond = gap > gap_minutes
+        if exempt_action is not None:
+            cond = cond & ~action.eqNullSafe(F.lit(exempt_action))
+        return F.coalesce(cond, F.lit(False))
 
     ordered = Window.partitionBy(*keys).orderBy(time_col, *order_cols, *tiebreak_cols)
-    prev_ts = F.coalesce(F.lag(time_col).over(ordered), F.col("_carried_prev"))
-    gap = whole_minutes(prev_ts, ts)
-    opens_after_gap = gap > gap_minutes
-    if exempt_action is not None:
-        opens_after_gap = opens_after_gap & ~F.col(action_col).eqNullSafe(F.lit(exempt_action))
-    marked = rows.join(carried, keys, "left") \
-        .withColumn("timediff", gap) \
-        .withColumn("_opens", F.when(prev_ts.isNull() | F.coalesce(opens_after_gap, F.lit(False)), 1).otherwise(0))
-    marked = marked.withColumn(
-        "_local_seq", F.sum("_opens").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    local_prev = F.lag(time_col).over(ordered)
+    local_gap = whole_minutes(local_prev, ts)
+    marked = events.withColumn("_bucket", F.date_trunc(bucket_unit, ts)) \
+        .withColumn("_first", F.row_number().over(ordered) == 1) \
+        .withColumn("_local_gap", local_gap) \
+        .withColumn("_opens_inside", F.when(~F.col("_first") & opens(F.col("_local_gap"), F.col(action_col)), 1)
+                    .otherwise(0)) \
+        .withColumn("_inside_seq", F.sum("_opens_inside").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
 
-    opened = marked.groupBy(*keys).agg(F.sum("_opens").alias("_opened"))
-    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    bucket_base = opened.select(*keys, "_opened",
-                                F.coalesce(F.sum("_opened").over(earlier), F.lit(0)).alias("_bucket_base"))
+    summary = marked.groupBy(*keys).agg(
+        F.min(time_col).alias("_first_ts"), F.max(time_col).alias("_last_ts"),
+        F.max(F.when(F.col("_first"), F.col(action_col))).alias("_first_action"),
+        F.sum("_opens_inside").alias("_opened_inside"))
+    by_bucket = Window.partitionBy(user_col).orderBy("_bucket")
+    carried = F.lag("_last_ts").over(by_bucket)
+    summary = summary.withColumn("_carried_prev", carried) \
+        .withColumn("_first_opens", F.when(F.col("_carried_prev").isNull() | opens(
+            whole_minutes(F.col("_carried_prev"), F.col("_first_ts")), F.col("_first_action")), 1).otherwise(0)) \
+        .withColumn("_opened", F.col("_opened_inside") + F.col("_first_opens"))
+    bucket_base = summary.select(
+        *keys, "_carried_prev", "_first_opens", "_opened",
+        F.coalesce(F.sum("_opened").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_bucket_base"))
     if number_globally:
+        bucket_base = cut_lineage(bucket_base)
         per_user = bucket_base.groupBy(user_col).agg(F.sum("_opened").alias("_sessions"))
         user_base = prefix_offsets(per_user, [user_col], "_sessions", out_col="_user_base")
         bucket_base = bucket_base.join(user_base.select(user_col, "_user_base"), user_col)
     out = marked.join(bucket_base.drop("_opened"), keys) \
-        .withColumn("session_seq", (F.col("_local_seq") + F.col("_bucket_base")).cast("long"))
+        .withColumn("timediff", F.when(F.col("_first"), whole_minutes(F.col("_carried_prev"), ts))
+                    .otherwise(F.col("_local_gap"))) \
+        .withColumn("session_seq", (F.col("_bucket_base") + F.col("_first_opens") + F.col("_inside_seq"))
+                    .cast("long"))
     if number_globally:
         out = out.withColumn("session", (F.col("_user_base") + F.col("session_seq")).cast("long"))
-    return out.drop("_bucket", "_carried_prev", "_opens", "_local_seq", "_bucket_base", "_user_base")
+    return out.drop("_bucket", "_first", "_local_gap", "_opens_inside", "_inside_seq", "_carried_prev",
+                    "_first_opens", "_bucket_base", "_user_base")
