@@ -68,7 +68,7 @@ ranked AS (
 ),
 ingested AS (SELECT {_COLS}, DATE '2025-06-30' AS date_loaded FROM ranked WHERE rn = 1)"""
 
-_ENRICHED = _INGEST + """,
+_ENRICH_INGESTED = """,
 dim AS (
   SELECT policy_number, months_insured,
     CASE WHEN has_claims = 1 THEN true WHEN has_claims = 0 THEN false END AS has_claims,
@@ -89,6 +89,8 @@ enriched AS (
   WHERE c.claim_reference IS NOT NULL
 )"""
 
+_ENRICHED = _INGEST + _ENRICH_INGESTED
+
 SELECT_CLAIM_ATTACHMENTS = """
 SELECT mail_id, received_at, attachment_name, content FROM claim_mails
 WHERE NOT seen AND CAST(received_at AS DATE) BETWEEN DATE '2025-06-30' - 200 AND DATE '2025-06-30'
@@ -179,3 +181,9 @@ WHERE CAST(DATE '2025-06-30' - CASE WHEN regexp_full_match(date_reported, '\\d{4
       THEN TRY_CAST(date_reported AS DATE) END AS INTEGER) <= 90
 UNION ALL
 SELECT 'paid_amount_greater_10000', count(*) FROM enriched WHERE paid_amount > 10000"""
+
+# The open subset when the enriched claims are built from the whole history
+# (every date's batch) instead of one ingest batch.
+CLAIMS_OPEN_OVER_HISTORY = "WITH " + _HISTORY + """,
+ingested AS (SELECT * FROM history)""" + _ENRICH_INGESTED + """
+SELECT * FROM enriched WHERE claim_status = 'Open'"""

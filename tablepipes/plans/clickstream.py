@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tablepipes.functions.columns import duration_text, utc_instant, whole_seconds
 from tablepipes.operators.sessions import sessionize
+from tablepipes.session import scratch_path
+from tablepipes.sinks.writers import JdbcTarget, read_table_at, replace_table
 from tablepipes.sources.log_files import (
     host_of,
     lines_modified_after,
@@ -33,6 +35,9 @@ TIMELINE_COLUMNS = ["log_file", "line_no", "message", "timestamp", "event_id", "
 SESSIONIZED_COLUMNS = ["log_file", "line_no", "user_id", "event_id", "timestamp", "user_action",
                        "timediff", "session_seq", "session"]
 SESSION_GAP_MINUTES = 30
+HISTORY_COLUMNS = [*TIMELINE_COLUMNS, "batch_time"]
+HISTORY_SCHEMA = ("log_file string, line_no bigint, message string, timestamp timestamp_ntz, event_id string, "
+                  "user_id string, user_action string, time_pretty string, batch_time timestamp_ntz, _batch bigint")
 
 
 # ---------------------------------------------------------------- transforms
@@ -203,6 +208,48 @@ def daily_purchase_revenue(lines: DataFrame) -> DataFrame:
         F.sum("total_amount").alias("revenue"))
 
 
+def append_event_batches(lines: DataFrame, history_path: str) -> None:
+    """Normalize lines and append them to the history, one batch per file modification time.
+
+    Each batch is written to its own partition with dynamic overwrite, so
+    replaying a batch replaces its rows instead of adding them again, and
+    earlier batches are never touched.  Repeated events in different batches
+    stay repeated.
+    """
+    parsed = parse_log_lines_flagged(lines, extra_cols=("modified_at",))
+    events = timeline_from_parsed(parsed, extra_cols=("modified_at",)) \
+        .withColumnRenamed("modified_at", "batch_time") \
+        .withColumn("_batch", F.unix_micros(F.col("batch_time").cast("timestamp")))
+    events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("_batch").parquet(history_path)
+
+
+def read_event_history(spark: SparkSession, history_path: str) -> DataFrame:
+    """The event history, typed and empty before the first batch."""
+    try:
+        history = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        history = spark.createDataFrame([], HISTORY_SCHEMA)
+    return history.select(*HISTORY_COLUMNS)
+
+
+def export_sessions(history: DataFrame, events_table: JdbcTarget | str, sessions_table: JdbcTarget | str,
+                    root: str) -> DataFrame:
+    """Sessionize the history and replace the sessionized-events and sessions tables; return the latter.
+
+    Both tables are replaced whole (empty, typed tables when nothing is
+    valid); the sessions are aggregated from the written events table.
+    """
+    spark = history.sparkSession
+    replace_table(sessionize_timeline(history.select(*TIMELINE_COLUMNS)), events_table,
+                  f"{root}/events" if isinstance(events_table, str) else None)
+    replace_table(summarize_sessions(read_table_at(spark, events_table)), sessions_table,
+                  f"{root}/sessions" if isinstance(sessions_table, str) else None)
+    return read_table_at(spark, sessions_table)
+
+
 # ------------------------------------------------------------------ job functions
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,3 +318,19 @@ def late_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchase_revenue_daily(spark: SparkSession, folder: str) -> DataFrame:
     return daily_purchase_revenue(_lines(spark, folder))
+
+
+def append_event_history(spark: SparkSession, folder: str, history_path: str | None = None) -> DataFrame:
+    """Append every file-time batch of the log lines to the history and return the history."""
+    path = history_path or scratch_path(spark, "event_history")
+    append_event_batches(_lines(spark, folder), path)
+    return read_event_history(spark, path)
+
+
+def session_warehouse_export(spark: SparkSession, folder: str, root: str | None = None,
+                             events_table: JdbcTarget | str = "sessionized_events",
+                             sessions_table: JdbcTarget | str = "aggregated_sessions") -> DataFrame:
+    """The clickstream job end to end: parse, keep the history, sessionize, aggregate, replace both tables."""
+    root = root or scratch_path(spark, "session_warehouse")
+    append_event_batches(_lines(spark, folder), f"{root}/history")
+    return export_sessions(read_event_history(spark, f"{root}/history"), events_table, sessions_table, root)

@@ -189,3 +189,17 @@ WHERE k.timestamp < p.prior_max"""
 
 APPROX_DAILY_DISTINCT_USERS = "WITH " + _TIMELINE + """
 SELECT CAST(timestamp AS DATE) AS day, count(DISTINCT user_id) AS approx_users FROM timeline GROUP BY 1"""
+
+APPEND_EVENT_HISTORY = "WITH " + _TIMELINE + """
+SELECT log_file, line_no, message, timestamp, event_id, user_id, user_action, time_pretty,
+  modified_at AS batch_time
+FROM timeline"""
+
+SESSION_WAREHOUSE_EXPORT = SESSION_METRICS
+
+# One row per user session, numbered per user: the shape kept current by the
+# streaming re-sessionization.
+USER_SESSIONS = "WITH " + _SESSIONIZED + """
+SELECT user_id, session_seq, min(timestamp) AS session_start, max(timestamp) AS session_end,
+  count(*) AS event_count, bool_or(user_action = 'purchase') AS has_purchase
+FROM sessionized GROUP BY user_id, session_seq"""

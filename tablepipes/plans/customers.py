@@ -54,15 +54,8 @@ def change_log(snapshots: DataFrame, null_safe: bool = True) -> DataFrame:
     return _as_log(_paired_steps(snapshots, null_safe))
 
 
-def diff_snapshots(snapshots: DataFrame, old_no: int, new_no: int, null_safe: bool = True) -> DataFrame:
-    """Changes between two chosen snapshots, stamped with the new snapshot's time.
-
-    A missing ``old_no`` counts as empty.  Both sides are selected with literal
-    filters that reach the Parquet scan; the stamp is one scalar aggregate.
-    """
-    old = snapshots.filter(F.col("snapshot_no") == old_no)
-    new = snapshots.filter(F.col("snapshot_no") == new_no)
-    new_time = new.agg(F.max("taken_at")).first()[0]
+def diff_pair(old: DataFrame, new: DataFrame, change_time, null_safe: bool = True) -> DataFrame:
+    """Changes from the rows of ``old`` to the rows of ``new`` by key, all stamped ``change_time``."""
     o = old.select(KEY, F.lit(True).alias("_in_old"), *[F.col(c).alias(f"_old_{c}") for c in PAYLOAD])
     n = new.select(KEY, F.lit(True).alias("_in_new"), *[F.col(c).alias(f"_new_{c}") for c in PAYLOAD])
     olds = [F.col(f"_old_{c}") for c in PAYLOAD]
@@ -72,10 +65,22 @@ def diff_snapshots(snapshots: DataFrame, old_no: int, new_no: int, null_safe: bo
     op = F.when(F.col("_in_new").isNull(), "DELETE").when(F.col("_in_old").isNull(), "INSERT") \
         .when(changed, "UPDATE")
     paired = o.join(n, KEY, "full_outer").withColumn("OPERATION", op) \
-        .withColumn("_t", F.lit(new_time).cast("timestamp_ntz"))
+        .withColumn("_t", F.lit(change_time).cast("timestamp_ntz"))
     return _as_log(paired)
 
 
+def diff_snapshots(snapshots: DataFrame, old_no: int, new_no: int, null_safe: bool = True) -> DataFrame:
+    """Changes between two chosen snapshots, stamped with the new snapshot's time.
+
+    A missing ``old_no`` counts as empty.  Both sides are selected with literal
+    filters that reach the Parquet scan; the stamp is one scalar aggregate.
+    """
+    old = snapshots.filter(F.col("snapshot_no") == old_no)
+    new = snapshots.filter(F.col("snapshot_no") == new_no)
+    new_time = new.agg(F.max("taken_at")).first()[0]
+    return diff_pair(old, new, new_time, null_safe)
+
+
 def changed_column_rows(snapshots: DataFrame) -> DataFrame:
     """One row per UPDATE and payload column that changed, with old and new values as text."""
     paired = _paired_steps(snapshots).filter(F.col("OPERATION") == "UPDATE")
