@@ -115,20 +115,6 @@ def write_jdbc(df: DataFrame, target: JdbcTarget, mode: str = "append", num_part
     df.write.jdbc(target.url, target.table, mode=mode, properties=dict(target.properties))
 
 
-def read_jdbc(spark: SparkSession, url: str, query: str, properties: dict | None = None,
-              partition_column: str | None = None, lower_bound: int | None = None,
-              upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
-    """Run ``query`` on a database; with a numeric ``partition_column`` the read is split into ranges."""
-    reader = spark.read.format("jdbc").option("url", url) \
-        .option("dbtable", f"({query.strip().rstrip(';')}) q")
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    if partition_column:
-        reader = reader.option("partitionColumn", partition_column).option("lowerBound", lower_bound) \
-            .option("upperBound", upper_bound).option("numPartitions", num_partitions or 8)
-    return reader.load()
-
-
 def replace_table(df: DataFrame, destination: JdbcTarget | str, path: str | None = None) -> None:
     """Replace a database table (JDBC) or a catalog table with ``df``.
 
@@ -158,3 +144,11 @@ def read_table_at(spark: SparkSession, source: JdbcTarget | str) -> DataFrame:
     if isinstance(source, JdbcTarget):
         return spark.read.jdbc(source.url, source.table, properties=dict(source.properties))
     return spark.table(source)
+
+
+def write_many(frames: Sequence[DataFrame], writers: Sequence) -> None:
+    """Send the i-th frame to the i-th writer (a function of one DataFrame); counts must match."""
+    if len(frames) != len(writers):
+        raise ValueError(f"{len(frames)} frames for {len(writers)} destinations")
+    for frame, write in zip(frames, writers):
+        write(frame)
