@@ -4,8 +4,10 @@ Mails land one row per attachment with the attachment text in ``content``.
 Files drift: columns go missing, new ones appear, order changes.  Parsing
 therefore keys each field by its file's own header (a ``map<string,string>``
 per data line), and conforming picks target columns by name.  Splitting and
-unquoting run as JVM expressions; one attachment's lines are exploded inside
-one task and spread by the following shuffles.
+unquoting run as JVM expressions.  An attachment is only split into lines in
+the task that read it; the lines (each carrying its file's parsed header) are
+then hash-spread before fields are parsed, so one very large attachment does
+not leave its whole parse to a single task.
 """
 
 from __future__ import annotations
@@ -18,9 +20,10 @@ from pyspark.sql import functions as F
 CLAIM_FILE_PREFIX = "TPA_Claim_Data"
 CLAIM_FILE_SUFFIX = ".csv"
 
-# A comma that is followed by an even number of double quotes up to the end
-# of the line lies outside any quoted field.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after its leading comma: a quoted field (doubled quotes inside)
+# that ends at a comma or the end of the line, or else any run of non-commas.
+# Matching ``',' + line`` left to right yields every field in one pass.
+_FIELD = r',("(?:[^"]|"")*"(?=,|$)|[^,]*)'
 
 
 def is_claim_attachment(name: Column) -> Column:
@@ -43,7 +46,7 @@ def _unquote(field: Column) -> Column:
 
 
 def _fields(line: Column) -> Column:
-    return F.transform(F.split(line, _FIELD_SEPARATOR, -1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1), _unquote)
 
 
 def parse_csv_attachments(attachments: DataFrame, keep: tuple[str, ...] = ("mail_id", "attachment_name")) -> DataFrame:
@@ -58,7 +61,8 @@ def parse_csv_attachments(attachments: DataFrame, keep: tuple[str, ...] = ("mail
         .select(*keep, lines.alias("_lines")) \
         .select(*keep, _fields(F.col("_lines")[0]).alias("_header"),
                 F.posexplode(F.slice("_lines", 2, F.size("_lines") - 1)).alias("_pos", "_line"))
+    spread = staged.repartition(*keep, "_pos")
     pairs = F.filter(F.arrays_zip(F.col("_header").alias("k"), _fields(F.col("_line")).alias("v")),
                      lambda e: e["k"].isNotNull())
-    return staged.select(*keep, (F.col("_pos") + 1).cast("long").alias("row_no"),
+    return spread.select(*keep, (F.col("_pos") + 1).cast("long").alias("row_no"),
                          F.map_from_entries(pairs).alias("record"))
