@@ -23,6 +23,8 @@ KEY = "SEQ"
 PAYLOAD = ["FIRST", "LAST", "AGE", "STATE", "ZIP"]
 CUSTOMER_COLUMNS = [KEY, *PAYLOAD]
 CDC_COLUMNS = [*CUSTOMER_COLUMNS, "OPERATION", "DATA_CHANGE_DATETIME"]
+CDC_SCHEMA = ("SEQ bigint, FIRST string, LAST string, AGE bigint, STATE string, ZIP string, OPERATION string, "
+              "DATA_CHANGE_DATETIME timestamp_ntz")
 
 
 def _paired_steps(snapshots: DataFrame, null_safe: bool = True) -> DataFrame:
@@ -183,7 +185,7 @@ def merge_customer_changes(spark: SparkSession, folder: str, target_root: str |
     root = target_root or scratch_path(spark, "current_customers")
     log_path = f"{root}/log"
     write_parquet(change_log(snapshots), log_path, partition_by=["DATA_CHANGE_DATETIME"])
-    log = spark.read.parquet(log_path)
+    log = spark.read.schema(CDC_SCHEMA).parquet(log_path)
     step_times = [r[0] for r in snapshots.select("taken_at").distinct().orderBy("taken_at").collect()]
     target = spark.createDataFrame([], "SEQ bigint, FIRST string, LAST string, AGE bigint, STATE string, "
                                        "ZIP string, last_changed timestamp_ntz")
