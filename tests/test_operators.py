@@ -149,3 +149,24 @@ def test_email_groups_and_count_reconciliation(spark):
     assert got == {"a@x.com": (3, 2, 7), "b@y": (1, 1, 1)}
     r = reconcile_counts(df, df.filter("DEAL_VALUE >= 5")).first()
     assert (r.source_rows, r.copy_rows, r.difference) == (4, 3, 1)
+
+
+def test_current_claims_merge_keeps_latest_and_first_load(spark):
+    from tablepipes.plans.claims import INGEST_COLUMNS, CLAIM_SCHEMA, merge_current
+    schema = ", ".join(f"{c} {t}" for c, t in CLAIM_SCHEMA) + ", date_loaded date"
+
+    def row(policy, ref, status, day):
+        values = {c: None for c in INGEST_COLUMNS}
+        values.update(policy_number=policy, claim_reference=ref, claim_status=status,
+                      date_loaded=dt.date(2025, 1, day))
+        return tuple(values[c] for c in INGEST_COLUMNS)
+
+    day1 = spark.createDataFrame([row("P1", "C1", "Open", 1), row(None, "C2", "Open", 1),
+                                  row("P3", None, "Open", 1)], schema)
+    day2 = spark.createDataFrame([row("P1", "C1", "Closed", 2), row(None, "C2", "Pending", 2)], schema)
+    stepwise = merge_current(merge_current(None, day1), day2)
+    at_once = merge_current(None, day1.unionByName(day2))
+    for table in (stepwise, at_once):
+        got = {(r.policy_number, r.claim_reference): (r.claim_status, r.date_loaded.day, r.first_loaded.day)
+               for r in table.collect()}
+        assert got == {("P1", "C1"): ("Closed", 2, 1), (None, "C2"): ("Pending", 2, 1)}
