@@ -153,9 +153,13 @@ def approx_daily_users(timeline: DataFrame, relative_sd: float = 0.01) -> DataFr
 
 
 def session_length_quantiles(sessionized: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Per UTC day of session start: session count and approximate p50/p95 of length in seconds."""
-    sessions = sessionized.groupBy("session").agg(F.min("timestamp").alias("_start"),
-                                                 F.max("timestamp").alias("_end"))
+    """Per UTC day of session start: session count and approximate p50/p95 of length in seconds.
+
+    Sessions are identified by ``(user_id, session_seq)``, so no global
+    session numbering is needed.
+    """
+    sessions = sessionized.groupBy("user_id", "session_seq").agg(F.min("timestamp").alias("_start"),
+                                                                F.max("timestamp").alias("_end"))
     lengths = sessions.select(
         F.to_date("_start").alias("day"),
         (F.timestamp_diff("MICROSECOND", F.col("_start"), F.col("_end")) / F.lit(1e6)).alias("_len"))
@@ -304,7 +308,7 @@ def approx_daily_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_session_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     timeline = event_timeline(spark, folder)
-    seq = sessionize(timeline, tiebreak_cols=("log_file", "line_no"), number_globally=True)
+    seq = sessionize(timeline, tiebreak_cols=("log_file", "line_no"), number_globally=False)
     return session_length_quantiles(seq)
 
 

@@ -42,3 +42,24 @@ def test_trip_minute_quantiles_have_bounded_rank_error(spark, data_root):
         assert r.total_trips == len(values)
         for q, v in [(0.5, r.p50_minutes), (0.9, r.p90_minutes)]:
             assert _rank_ok(values, q, v), (r, q)
+
+
+def test_session_length_quantiles_are_real_lengths_near_their_rank(spark, data_root):
+    import math
+    folder = os.path.join(data_root, "sf0.001")
+    result = clickstream.approx_session_time_quantiles(spark, folder).collect()
+    sessions = clickstream.sessionized_events(spark, folder).groupBy("session").agg(
+        F.min("timestamp").alias("s"), F.max("timestamp").alias("e")).collect()
+    by_day = {}
+    for r in sessions:
+        by_day.setdefault(r.s.date(), []).append((r.e - r.s).total_seconds())
+    assert {r.day for r in result} == set(by_day)
+    for r in result:
+        lengths = sorted(by_day[r.day])
+        n = len(lengths)
+        assert r.sessions == n
+        slack = max(1, math.ceil(0.01 * n))
+        for q, v in [(0.5, r.p50_seconds), (0.95, r.p95_seconds)]:
+            target = math.ceil(q * n)
+            positions = [i + 1 for i, x in enumerate(lengths) if x == v]
+            assert positions and min(abs(p - target) for p in positions) <= slack, (r, q)
