@@ -170,3 +170,20 @@ def test_current_claims_merge_keeps_latest_and_first_load(spark):
         got = {(r.policy_number, r.claim_reference): (r.claim_status, r.date_loaded.day, r.first_loaded.day)
                for r in table.collect()}
         assert got == {("P1", "C1"): ("Closed", 2, 1), (None, "C2"): ("Pending", 2, 1)}
+
+
+def test_status_delta_is_zero_without_a_previous_snapshot(spark):
+    df = spark.createDataFrame([(1, "a", "Open"), (1, "b", "Open"), (1, "c", None)],
+                               "snapshot_no bigint, ID string, STATUS string")
+    got = {r.STATUS: (r.STATUS_COUNT, r.DELTA) for r in status_count_delta(df).collect()}
+    assert got == {"Open": (2, 0), None: (0, None)}
+
+
+def test_snapshot_references_and_missing_versions(spark):
+    from tablepipes.sources.snapshots import resolve_reference, select_snapshot
+    df = spark.createDataFrame([(n, n * 10) for n in (1, 2, 5)], "snapshot_no bigint, v bigint")
+    assert [resolve_reference(df, r) for r in ("HEAD", "HEAD^", "HEAD~2", "HEAD^^^")] == [5, 2, 1, None]
+    empty = select_snapshot(df, "HEAD~3", ["v"])
+    assert empty.count() == 0 and empty.columns == ["v"]
+    with pytest.raises(ValueError):
+        resolve_reference(df, "main")
