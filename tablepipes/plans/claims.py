@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablepipes.functions.columns import parse_flag
@@ -188,6 +188,28 @@ def merge_current(current: DataFrame | None, history_rows: DataFrame) -> DataFra
     return agg.select(*CLAIM_KEY, *[F.col(f"_row.{c}").alias(c) for c in others], "first_loaded")
 
 
+def load_changes(history: DataFrame) -> DataFrame:
+    """Per claim key, the fields that changed (null-safely) from one daily load to the key's previous load.
+
+    A key is loaded at most once per date, so the window per key holds at
+    most one row per load date, however many claims one key gathers.
+    """
+    keyed = history.filter(F.col("claim_reference").isNotNull())
+    loads = Window.partitionBy(*CLAIM_KEY).orderBy("date_loaded")
+    fields = [c for c in CLAIM_COLUMNS if c not in CLAIM_KEY]
+    staged = keyed.select(*CLAIM_KEY, "date_loaded", F.lag("date_loaded").over(loads).alias("previous_loaded"),
+                          *[F.col(c).alias(f"_new_{c}") for c in fields],
+                          *[F.lag(c).over(loads).alias(f"_old_{c}") for c in fields])
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                               F.col(f"_old_{c}").cast("string").alias("old_value"),
+                               F.col(f"_new_{c}").cast("string").alias("new_value"),
+                               (~F.col(f"_old_{c}").eqNullSafe(F.col(f"_new_{c}"))).alias("_changed"))
+                      for c in fields])
+    return staged.filter(F.col("previous_loaded").isNotNull()) \
+        .select(*CLAIM_KEY, "date_loaded", "previous_loaded", F.inline(cells)) \
+        .filter("_changed").drop("_changed")
+
+
 # ------------------------------------------------------------------ job functions
 
 def _mails(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,3 +324,8 @@ def claims_lakehouse_export(spark: SparkSession, folder: str, export_root: str |
         write_csv(frame, f"{root}/local/{name}")
         counts.append((name, spark.table(name).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def claim_history_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Field-level changes between consecutive daily loads of each claim in the history."""
+    return load_changes(claims_history_append(spark, folder))

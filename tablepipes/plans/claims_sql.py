@@ -187,3 +187,20 @@ SELECT 'paid_amount_greater_10000', count(*) FROM enriched WHERE paid_amount > 1
 CLAIMS_OPEN_OVER_HISTORY = "WITH " + _HISTORY + """,
 ingested AS (SELECT * FROM history)""" + _ENRICH_INGESTED + """
 SELECT * FROM enriched WHERE claim_status = 'Open'"""
+
+_CHANGE_FIELDS = ["months_insured", "has_claims", "items_insured", "insured_name", "policy_start_date",
+                  "date_of_loss", "date_reported", "claim_status", "loss_type", "paid_amount", "reserve_amount",
+                  "total_incurred", "claim_propensity", "broker_id"]
+
+CLAIM_HISTORY_CHANGES = "WITH " + _HISTORY + """,
+ordered AS (
+  SELECT *, lag(date_loaded) OVER w AS previous_loaded,
+    """ + ", ".join(f"lag({c}) OVER w AS old_{c}" for c in _CHANGE_FIELDS) + """
+  FROM history WHERE claim_reference IS NOT NULL
+  WINDOW w AS (PARTITION BY policy_number, claim_reference ORDER BY date_loaded)
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT policy_number, claim_reference, date_loaded, previous_loaded, '{c}' AS column_name, "
+    f"CAST(old_{c} AS VARCHAR) AS old_value, CAST({c} AS VARCHAR) AS new_value FROM ordered "
+    f"WHERE previous_loaded IS NOT NULL AND old_{c} IS DISTINCT FROM {c}"
+    for c in _CHANGE_FIELDS)

@@ -146,6 +146,27 @@ def daily_funnel(timeline: DataFrame) -> DataFrame:
         .withColumn("purchases", F.coalesce("purchases", F.lit(0)).cast("long"))
 
 
+def session_funnel(sessionized: DataFrame) -> DataFrame:
+    """Per UTC day of session start: sessions, and how many browsed, added to a cart and bought.
+
+    Each session is reduced to its start and three flags first (one row per
+    session, combined map-side), then counted per day; ``cart_to_purchase``
+    is the share of cart sessions that also hold a purchase.
+    """
+    action = F.col("user_action")
+    flags = sessionized.groupBy("user_id", "session_seq").agg(
+        F.min("timestamp").alias("_start"),
+        F.max(action == "web").alias("_web"), F.max(action == "cart_add").alias("_cart"),
+        F.max(action == "purchase").alias("_purchase"))
+    daily = flags.groupBy(F.to_date("_start").alias("day")).agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_if("_web").alias("browsing_sessions"),
+        F.count_if("_cart").alias("cart_sessions"), F.count_if("_purchase").alias("purchase_sessions"),
+        F.count_if(F.col("_cart") & F.col("_purchase")).alias("_cart_and_purchase"))
+    return daily.select("day", "sessions", "browsing_sessions", "cart_sessions", "purchase_sessions",
+                        (F.col("_cart_and_purchase") / F.nullif(F.col("cart_sessions"), F.lit(0)))
+                        .alias("cart_to_purchase"))
+
+
 def approx_daily_users(timeline: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct users per UTC day (mergeable, map-side)."""
     return timeline.groupBy(F.to_date("timestamp").alias("day")) \
@@ -338,3 +359,9 @@ def session_warehouse_export(spark: SparkSession, folder: str, root: str | None
     root = root or scratch_path(spark, "session_warehouse")
     append_event_batches(_lines(spark, folder), f"{root}/history")
     return export_sessions(read_event_history(spark, f"{root}/history"), events_table, sessions_table, root)
+
+
+def session_funnel_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily session funnel: browsing, cart and purchase sessions and the cart-to-purchase share."""
+    timeline = event_timeline(spark, folder)
+    return session_funnel(sessionize(timeline, tiebreak_cols=("log_file", "line_no"), number_globally=False))

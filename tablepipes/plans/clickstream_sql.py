@@ -203,3 +203,14 @@ USER_SESSIONS = "WITH " + _SESSIONIZED + """
 SELECT user_id, session_seq, min(timestamp) AS session_start, max(timestamp) AS session_end,
   count(*) AS event_count, bool_or(user_action = 'purchase') AS has_purchase
 FROM sessionized GROUP BY user_id, session_seq"""
+
+SESSION_FUNNEL_CONVERSION = "WITH " + _SESSIONIZED + """,
+flags AS (
+  SELECT user_id, session_seq, min(timestamp) AS start, bool_or(user_action = 'web') AS web,
+    bool_or(user_action = 'cart_add') AS cart, bool_or(user_action = 'purchase') AS bought
+  FROM sessionized GROUP BY user_id, session_seq
+)
+SELECT CAST(start AS DATE) AS day, count(*) AS sessions, count(*) FILTER (WHERE web) AS browsing_sessions,
+  count(*) FILTER (WHERE cart) AS cart_sessions, count(*) FILTER (WHERE bought) AS purchase_sessions,
+  (count(*) FILTER (WHERE cart AND bought)) / nullif(count(*) FILTER (WHERE cart), 0) AS cart_to_purchase
+FROM flags GROUP BY 1"""

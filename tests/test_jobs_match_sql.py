@@ -46,6 +46,7 @@ CASES = [
     (clickstream.late_log_lines, clickstream_sql.LATE_LOG_LINES),
     (clickstream.append_event_history, clickstream_sql.APPEND_EVENT_HISTORY),
     (clickstream.session_warehouse_export, clickstream_sql.SESSION_WAREHOUSE_EXPORT),
+    (clickstream.session_funnel_conversion, clickstream_sql.SESSION_FUNNEL_CONVERSION),
     (trips.daily_trip_metrics, trips_sql.DAILY_TRIP_METRICS),
     (trips.zone_daily_trip_metrics, trips_sql.ZONE_DAILY_TRIP_METRICS),
     (trips.trip_file_profile, trips_sql.TRIP_FILE_PROFILE),
@@ -74,6 +75,7 @@ CASES = [
     (claims.claims_history_append, claims_sql.CLAIMS_HISTORY_APPEND),
     (claims.upsert_current_claims, claims_sql.UPSERT_CURRENT_CLAIMS),
     (claims.claims_lakehouse_export, claims_sql.CLAIMS_LAKEHOUSE_EXPORT),
+    (claims.claim_history_changes, claims_sql.CLAIM_HISTORY_CHANGES),
     (leads.export_leads_jsonl, leads_sql.EXPORT_LEADS_JSONL),
     (leads.export_leads_catalog, leads_sql.EXPORT_LEADS_CATALOG),
     (leads.high_value_leads, leads_sql.HIGH_VALUE_LEADS),

@@ -187,3 +187,21 @@ def test_snapshot_references_and_missing_versions(spark):
     assert empty.count() == 0 and empty.columns == ["v"]
     with pytest.raises(ValueError):
         resolve_reference(df, "main")
+
+
+def test_claim_load_changes_list_changed_fields_null_safely(spark):
+    from tablepipes.plans.claims import CLAIM_SCHEMA, INGEST_COLUMNS, load_changes
+    schema = ", ".join(f"{c} {t}" for c, t in CLAIM_SCHEMA) + ", date_loaded date"
+
+    def row(ref, status, paid, day):
+        values = {c: None for c in INGEST_COLUMNS}
+        values.update(policy_number="P1", claim_reference=ref, claim_status=status, paid_amount=paid,
+                      date_loaded=dt.date(2025, 1, day))
+        return tuple(values[c] for c in INGEST_COLUMNS)
+
+    history = spark.createDataFrame([row("C1", "Open", None, 1), row("C1", "Open", 50.0, 3),
+                                     row("C1", "Closed", 50.0, 7), row("C2", "Open", 1.0, 1),
+                                     row(None, "Open", 1.0, 2), row(None, "Closed", 1.0, 3)], schema)
+    got = sorted((r.claim_reference, r.date_loaded.day, r.previous_loaded.day, r.column_name, r.old_value,
+                  r.new_value) for r in load_changes(history).collect())
+    assert got == [("C1", 3, 1, "paid_amount", None, "50.0"), ("C1", 7, 3, "claim_status", "Open", "Closed")]
