@@ -58,6 +58,23 @@ def zone_daily_metrics(trips: DataFrame) -> DataFrame:
                       (F.col("total_driving_time") / F.col("total_trips")).alias("average_trip_time"))
 
 
+def busiest_zone_share(trips: DataFrame) -> DataFrame:
+    """Per pickup day: trips, the busiest pickup zone (smallest id on ties), its trips and share.
+
+    Trips are counted per (day, zone) first, so a zone holding a large share
+    of all trips is combined map-side; the day's winner is a ``max_by``.
+    """
+    per_zone = trips.groupBy(F.to_date("tpep_pickup_datetime").alias("pickup_day"), "PULocationID") \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    daily = per_zone.groupBy("pickup_day").agg(
+        F.sum("_n").cast("long").alias("total_trips"),
+        F.max_by(F.struct(F.col("_n"), F.col("PULocationID")),
+                 F.struct(F.col("_n"), -F.col("PULocationID"))).alias("_top"))
+    return daily.select("pickup_day", "total_trips", F.col("_top.PULocationID").alias("busiest_zone"),
+                        F.col("_top._n").alias("busiest_zone_trips"),
+                        (F.col("_top._n") / F.col("total_trips")).alias("busiest_zone_share"))
+
+
 def _file_month() -> F.Column:
     return F.regexp_extract(F.col("source_file"), r"(\d{4}-\d{2})", 1)
 
@@ -151,6 +168,10 @@ def export_metrics_with_weather(result: DataFrame, csv_template: str, parquet_pa
 
 # ------------------------------------------------------------------ job functions
 
+def trip_zone_skew_report(spark: SparkSession, folder: str) -> DataFrame:
+    return busiest_zone_share(read_table(spark, folder, "trips"))
+
+
 def daily_trip_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return daily_metrics(read_table(spark, folder, "trips"))
 

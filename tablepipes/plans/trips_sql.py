@@ -75,3 +75,16 @@ daily AS (
 )
 SELECT d.*, w.time, w.temperature_celsius, w.wind_speed, w.hours_precipitation, w.hours_sunshine
 FROM daily d LEFT JOIN weather w ON d.pickup_day = w.date"""
+
+TRIP_ZONE_SKEW_REPORT = """
+WITH per_zone AS (
+  SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_day, PULocationID, count(*) AS n FROM trips GROUP BY ALL
+),
+ranked AS (
+  SELECT *, sum(n) OVER (PARTITION BY pickup_day) AS total,
+    row_number() OVER (PARTITION BY pickup_day ORDER BY n DESC, PULocationID) AS rn
+  FROM per_zone
+)
+SELECT pickup_day, CAST(total AS BIGINT) AS total_trips, PULocationID AS busiest_zone, n AS busiest_zone_trips,
+  n / total AS busiest_zone_share
+FROM ranked WHERE rn = 1"""

@@ -49,6 +49,7 @@ CASES = [
     (clickstream.session_funnel_conversion, clickstream_sql.SESSION_FUNNEL_CONVERSION),
     (trips.daily_trip_metrics, trips_sql.DAILY_TRIP_METRICS),
     (trips.zone_daily_trip_metrics, trips_sql.ZONE_DAILY_TRIP_METRICS),
+    (trips.trip_zone_skew_report, trips_sql.TRIP_ZONE_SKEW_REPORT),
     (trips.trip_file_profile, trips_sql.TRIP_FILE_PROFILE),
     (trips.trip_quality_report, trips_sql.TRIP_QUALITY_REPORT),
     (trips.weather_rows, trips_sql.WEATHER_DAILY_ROWS),
