@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablepipes.sinks.writers import JdbcTarget, append_table, read_table_at, replace_table
@@ -17,6 +18,13 @@ from tablepipes.sources.databases import read_jdbc, read_queries
 DRIVER = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
 
+@pytest.fixture(autouse=True, scope="module")
+def derby_log_in_temp(spark, tmp_path_factory):
+    """Keep Derby's log file out of the working directory."""
+    log = tmp_path_factory.mktemp("derby") / "derby.log"
+    spark.sparkContext._jvm.System.setProperty("derby.stream.error.file", str(log))
+
+
 def _database() -> str:
     return f"jdbc:derby:memory:tp{uuid.uuid4().hex[:8]};create=true"
 
