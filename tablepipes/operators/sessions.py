@@ -18,7 +18,8 @@ buckets, decides whether each bucket's first event opens a session and how
 many sessions earlier buckets opened.  Global session numbers come from
 per-user session counts and :func:`tablepipes.operators.numbering.prefix_offsets`.
 The summaries join back on ``(user, bucket)``, the partitioning the events
-already have, so the events never move a second time.
+already have, as a merge join, so the events never move a second time (and
+are never broadcast).
 """
 
 from __future__ import annotations
@@ -80,7 +81,7 @@ def sessionize(events: DataFrame, *, user_col: str = "user_id", time_col: str =
         per_user = bucket_base.groupBy(user_col).agg(F.sum("_opened").alias("_sessions"))
         user_base = prefix_offsets(per_user, [user_col], "_sessions", out_col="_user_base")
         bucket_base = bucket_base.join(user_base.select(user_col, "_user_base"), user_col)
-    out = marked.join(bucket_base.drop("_opened"), keys) \
+    out = marked.join(bucket_base.drop("_opened").hint("shuffle_merge"), keys) \
         .withColumn("timediff", F.when(F.col("_first"), whole_minutes(F.col("_carried_prev"), ts))
                     .otherwise(F.col("_local_gap"))) \
         .withColumn("session_seq", (F.col("_bucket_base") + F.col("_first_opens") + F.col("_inside_seq"))

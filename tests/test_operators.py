@@ -205,3 +205,12 @@ def test_claim_load_changes_list_changed_fields_null_safely(spark):
     got = sorted((r.claim_reference, r.date_loaded.day, r.previous_loaded.day, r.column_name, r.old_value,
                   r.new_value) for r in load_changes(history).collect())
     assert got == [("C1", 3, 1, "paid_amount", None, "50.0"), ("C1", 7, 3, "claim_status", "Open", "Closed")]
+
+
+def test_status_counts_with_a_missing_snapshot_number(spark):
+    rows = [(1, "a", "Open"), (3, "a", "Won"), (3, "b", None)]
+    df = spark.createDataFrame(rows, "snapshot_no bigint, ID string, STATUS string")
+    counts = {(r.snapshot_no, r.STATUS): (r.lead_count, r.previous_count, r.delta)
+              for r in counts_by_snapshot(df).collect()}
+    assert counts == {(1, "Open"): (1, 0, 1), (3, "Won"): (1, 0, 1), (3, None): (1, 0, 1)}
+    assert status_transitions(df).count() == 0
