@@ -56,7 +56,7 @@ def timeline_from_parsed(parsed: DataFrame, extra_cols: tuple[str, ...] = ()) ->
 
 def normalize_lines(lines: DataFrame) -> DataFrame:
     """``log_lines`` rows to the unified event timeline (invalid lines left out)."""
-    return timeline_from_parsed(parse_log_lines_flagged(lines))
+    return timeline_from_parsed(parse_log_lines_flagged(lines, valid_only=True))
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
@@ -192,7 +192,7 @@ def session_length_quantiles(sessionized: DataFrame, accuracy: int = 1000) -> Da
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Event ids on two or more valid lines, with line and file counts and message equality."""
-    valid = parse_log_lines_flagged(lines).filter("is_valid")
+    valid = parse_log_lines_flagged(lines, valid_only=True)
     agg = valid.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("line_count"), F.count_distinct("log_file").alias("file_count"),
         (F.min("message") == F.max("message")).alias("same_message"))
@@ -205,7 +205,7 @@ def late_lines(lines: DataFrame) -> DataFrame:
     The latest time per (host, stream, file time) is a small table; a running
     maximum over it (earlier file times only) gives ``prior_max``.
     """
-    parsed = parse_log_lines_flagged(lines, extra_cols=("modified_at",)).filter("is_valid")
+    parsed = parse_log_lines_flagged(lines, extra_cols=("modified_at",), valid_only=True)
     timeline = timeline_from_parsed(parsed, extra_cols=("modified_at",)) \
         .withColumn("_host", host_of(F.col("log_file"))).withColumn("_stream", stream_of(F.col("log_file")))
     keys = ["_host", "_stream"]
@@ -224,7 +224,7 @@ def daily_purchase_revenue(lines: DataFrame) -> DataFrame:
     Repeats of an event are collapsed to the copy on the smallest
     ``(log_file, line_no)`` before the daily aggregate.
     """
-    parsed = parse_log_lines_flagged(lines).filter(F.col("is_valid") & (F.col("stream") == "purchase"))
+    parsed = parse_log_lines_flagged(lines.filter(stream_of(F.col("log_file")) == "purchase"), valid_only=True)
     copy = F.struct(utc_instant(F.col("timestamp")).alias("ts"), "user_id", "currency", "total_amount")
     once = parsed.groupBy("event_id").agg(F.min_by(copy, F.struct("log_file", "line_no")).alias("e")) \
         .select("event_id", "e.*")
@@ -241,7 +241,7 @@ def append_event_batches(lines: DataFrame, history_path: str) -> None:
     earlier batches are never touched.  Repeated events in different batches
     stay repeated.
     """
-    parsed = parse_log_lines_flagged(lines, extra_cols=("modified_at",))
+    parsed = parse_log_lines_flagged(lines, extra_cols=("modified_at",), valid_only=True)
     events = timeline_from_parsed(parsed, extra_cols=("modified_at",)) \
         .withColumnRenamed("modified_at", "batch_time") \
         .withColumn("_batch", F.unix_micros(F.col("batch_time").cast("timestamp")))

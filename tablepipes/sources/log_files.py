@@ -83,28 +83,48 @@ def read_log_files(spark: SparkSession, root: str, glob: str = "*activity.log*",
                            "modified_at", "message")
 
 
-def parse_log_lines_flagged(lines: DataFrame, extra_cols: tuple[str, ...] = ()) -> DataFrame:
+def parse_log_lines_flagged(lines: DataFrame, extra_cols: tuple[str, ...] = (),
+                            valid_only: bool = False) -> DataFrame:
     """Extract the fields of each stream's line format into typed, renamed columns.
 
-    Each line is tested once against its stream's anchored pattern and split
-    with one ``regexp_replace``; a line that does not match keeps its row with
-    every field null.  ``timestamp`` stays the written text.
+    Each line goes through one ``regexp_replace`` with its stream's anchored
+    pattern, which rewrites a matching line to its fields joined by a
+    separator character and leaves any other line unchanged.  A line is
+    therefore valid exactly when the result holds the separator (every format
+    captures at least two fields); only a line that already contains the
+    separator is tested with a second match.  The rewrite sits in its own
+    projection so it is evaluated once per line.  A line that does not match
+    keeps its row with every field null; ``timestamp`` stays the written text.
+
+    With ``valid_only`` the lines are first filtered with one match test and
+    only the valid ones are rewritten.  Use it instead of filtering on
+    ``is_valid`` afterwards: a later filter is pushed below the rewrite with
+    the rewrite copied into it, which evaluates the pattern twice.
     """
     compiled = {s: compile_format(t) for s, t in LINE_FORMATS.items()}
     stream = F.col("stream")
     message = F.col("message")
 
-    valid = F.lit(False)
-    parts = F.lit(None).cast("array<string>")
+    rewritten = None
+    matches = None
     for s, c in compiled.items():
-        valid = F.when(stream == s, F.coalesce(message.rlike(c.regex), F.lit(False))).otherwise(valid)
         replacement = _SEPARATOR.join(f"${i + 1}" for i in range(len(c.fields)))
-        parts = F.when(stream == s, F.split(F.regexp_replace(message, c.regex, replacement), _SEPARATOR)) \
-            .otherwise(parts)
-
-    staged = scan_log_streams(lines, extra_cols).select(
-        "log_file", "line_no", "stream", "message", *extra_cols, valid.alias("_valid"),
-        F.when(valid, parts).alias("_parts"))
+        rewrite = F.regexp_replace(message, c.regex, replacement)
+        match = F.coalesce(message.rlike(c.regex), F.lit(False))
+        rewritten = F.when(stream == s, rewrite) if rewritten is None else rewritten.when(stream == s, rewrite)
+        matches = F.when(stream == s, match) if matches is None else matches.when(stream == s, match)
+
+    base = ["log_file", "line_no", "stream", "message", *extra_cols]
+    scanned = scan_log_streams(lines, extra_cols)
+    if valid_only:
+        scanned = scanned.filter(matches)
+    rewritten_lines = scanned.select(*base, rewritten.alias("_rewritten"))
+    holds_separator = F.instr(F.col("_rewritten"), _SEPARATOR) > 0
+    valid = F.lit(True) if valid_only else \
+        F.when(F.instr(message, _SEPARATOR) > 0, F.coalesce(matches, F.lit(False))).otherwise(holds_separator)
+    flagged = rewritten_lines.select(*base, "_rewritten", valid.alias("_valid"))
+    staged = flagged.select(*base, "_valid",
+                            F.when(F.col("_valid"), F.split(F.col("_rewritten"), _SEPARATOR)).alias("_parts"))
 
     out_cols = []
     for out_name in PARSED_COLUMNS[4:]:
