@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablepipes.functions.log_patterns import (
@@ -60,27 +60,35 @@ def lines_modified_after(lines: DataFrame, cutoff: dt.datetime | str) -> DataFra
 
 def read_log_files(spark: SparkSession, root: str, glob: str = "*activity.log*",
                    modified_after: str | None = None) -> DataFrame:
-    """Read raw rotated log files below ``root`` as ``log_lines`` rows.
-
-    Each file is read whole so that line numbers are exact, which bounds one
-    file to what a single task can hold (rotated logs are small).  Files are
-    selected by ``glob`` and optionally by modification time.
+    """Read raw rotated log files below ``root`` as ``log_lines`` rows with exact line numbers.
+
+    Files are read in splits, so a large file is spread over many tasks.
+    Within one scan task rows keep file order and the scan's monotonically
+    increasing ids are consecutive, so a line's position inside its split is
+    its id minus the split's smallest id; the lines of earlier splits of the
+    same file come from a small per-split count table.  Only ``\\n`` ends a
+    line (a carriage return stays in the message).  Files are selected by
+    ``glob`` and optionally by modification time.
     """
-    reader = spark.read.option("wholetext", True).option("pathGlobFilter", glob) \
+    reader = spark.read.option("lineSep", "\n").option("pathGlobFilter", glob) \
         .option("recursiveFileLookup", True)
     if modified_after:
         reader = reader.option("modifiedAfter", modified_after)
-    files = reader.text(root).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-        "value")
     root_prefix = root.rstrip("/") + "/"
-    exploded = files.select(
-        F.regexp_replace("path", "^(file:)?" + re.escape(root_prefix.removeprefix("file:")), "").alias("log_file"),
-        "modified_at",
-        F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("pos", "message"))
-    return exploded.select("log_file", (F.col("pos") + 1).cast("long").alias("line_no"),
-                           "modified_at", "message")
+    rows = reader.text(root).select(
+        F.regexp_replace(F.col("_metadata.file_path"), "^(file:)?" + re.escape(root_prefix.removeprefix("file:")),
+                         "").alias("log_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("message"))
+    splits = rows.groupBy("log_file", "_split").agg(F.min("_id").alias("_first_id"),
+                                                    F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("log_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("log_file", "_split", "_first_id",
+                            F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    numbered = rows.join(offsets, ["log_file", "_split"])
+    line_no = F.col("_before") + F.col("_id") - F.col("_first_id") + 1
+    return numbered.select("log_file", line_no.cast("long").alias("line_no"), "modified_at", "message")
 
 
 def parse_log_lines_flagged(lines: DataFrame, extra_cols: tuple[str, ...] = (),
