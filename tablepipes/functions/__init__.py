@@ -4,6 +4,8 @@ from tablepipes.functions.columns import (
     any_differs,
     duration_text,
     mask_characters,
+    micros_since_epoch,
+    ntz_literal,
     parse_flag,
     round_sig_figs,
     utc_instant,
@@ -15,6 +17,8 @@ __all__ = [
     "any_differs",
     "duration_text",
     "mask_characters",
+    "micros_since_epoch",
+    "ntz_literal",
     "parse_flag",
     "round_sig_figs",
     "utc_instant",

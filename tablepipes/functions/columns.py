@@ -59,14 +59,31 @@ def parse_flag(x: Column) -> Column:
         .otherwise(F.lit(None).cast("boolean"))
 
 
+_EPOCH = "1970-01-01 00:00:00"
+
+
 def utc_instant(text: Column) -> Column:
     """ISO-8601 text with ``Z`` or an offset, as a UTC ``timestamp_ntz``.
 
-    The text is read as an instant (so ``10:00+01:00`` is ``09:00Z``) and then
-    written as UTC wall time; unreadable text gives null.  Requires the session
-    time zone to be UTC, which :func:`tablepipes.session.build_session` sets.
+    The text is read as an instant (so ``10:00+01:00`` is ``09:00Z``) and its
+    microseconds since the epoch are added to the ``timestamp_ntz`` epoch.
+    That is exact arithmetic, so the result does not depend on the session
+    time zone.  Unreadable text gives null.
     """
-    return F.try_to_timestamp(text).cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(F.try_to_timestamp(text)),
+                           F.lit(_EPOCH).cast("timestamp_ntz"))
+
+
+def micros_since_epoch(ntz: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a ``timestamp_ntz`` wall time, whatever the session zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ntz)
+
+
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal from a naive ``datetime`` (wall time kept as written), or null."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def any_differs(left: list[Column], right: list[Column]) -> Column:

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablepipes.functions.columns import duration_text, utc_instant, whole_seconds
+from tablepipes.functions.columns import duration_text, micros_since_epoch, utc_instant, whole_seconds
 from tablepipes.operators.sessions import sessionize
 from tablepipes.session import scratch_path
 from tablepipes.sinks.writers import JdbcTarget, read_table_at, replace_table
@@ -244,7 +244,7 @@ def append_event_batches(lines: DataFrame, history_path: str) -> None:
     parsed = parse_log_lines_flagged(lines, extra_cols=("modified_at",), valid_only=True)
     events = timeline_from_parsed(parsed, extra_cols=("modified_at",)) \
         .withColumnRenamed("modified_at", "batch_time") \
-        .withColumn("_batch", F.unix_micros(F.col("batch_time").cast("timestamp")))
+        .withColumn("_batch", micros_since_epoch(F.col("batch_time")))
     events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("_batch").parquet(history_path)
 

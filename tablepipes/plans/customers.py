@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablepipes.functions.columns import any_differs
+from tablepipes.functions.columns import any_differs, ntz_literal
 from tablepipes.session import scratch_path
 from tablepipes.sinks.writers import write_parquet
 from tablepipes.sources.snapshots import select_snapshot
@@ -67,7 +67,7 @@ def diff_pair(old: DataFrame, new: DataFrame, change_time, null_safe: bool = Tru
     op = F.when(F.col("_in_new").isNull(), "DELETE").when(F.col("_in_old").isNull(), "INSERT") \
         .when(changed, "UPDATE")
     paired = o.join(n, KEY, "full_outer").withColumn("OPERATION", op) \
-        .withColumn("_t", F.lit(change_time).cast("timestamp_ntz"))
+        .withColumn("_t", ntz_literal(change_time))
     return _as_log(paired)
 
 
@@ -126,7 +126,7 @@ def merge_changes(target: DataFrame, changes: DataFrame) -> DataFrame:
 
 def replay_log(log: DataFrame, upto_time) -> DataFrame:
     """The table as of ``upto_time``: each key's latest change at or before it, unless a DELETE."""
-    applied = log.filter(F.col("DATA_CHANGE_DATETIME") <= F.lit(upto_time))
+    applied = log.filter(F.col("DATA_CHANGE_DATETIME") <= ntz_literal(upto_time))
     latest = applied.groupBy(KEY).agg(
         F.max_by(F.struct(*PAYLOAD, "OPERATION"), "DATA_CHANGE_DATETIME").alias("c"))
     return latest.filter(F.col("c.OPERATION") != "DELETE") \
@@ -190,7 +190,7 @@ def merge_customer_changes(spark: SparkSession, folder: str, target_root: str |
     target = spark.createDataFrame([], "SEQ bigint, FIRST string, LAST string, AGE bigint, STATE string, "
                                        "ZIP string, last_changed timestamp_ntz")
     for i, t in enumerate(step_times):
-        merged = merge_changes(target, log.filter(F.col("DATA_CHANGE_DATETIME") == F.lit(t)))
+        merged = merge_changes(target, log.filter(F.col("DATA_CHANGE_DATETIME") == ntz_literal(t)))
         version_path = f"{root}/current/v{i:05d}"
         write_parquet(merged, version_path)
         target = spark.read.parquet(version_path)

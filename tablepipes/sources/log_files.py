@@ -13,6 +13,8 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablepipes.functions.columns import ntz_literal
+
 from tablepipes.functions.log_patterns import (
     FIELD_TYPES,
     LINE_FORMATS,
@@ -54,7 +56,7 @@ def lines_modified_after(lines: DataFrame, cutoff: dt.datetime | str) -> DataFra
     """Lines of files whose modification time is strictly after ``cutoff`` (pushed to the scan)."""
     if isinstance(cutoff, str):
         cutoff = dt.datetime.fromisoformat(cutoff)
-    return lines.filter(F.col("modified_at") > F.lit(cutoff).cast("timestamp_ntz")) \
+    return lines.filter(F.col("modified_at") > ntz_literal(cutoff)) \
         .select("log_file", "line_no", "modified_at", "message")
 
 

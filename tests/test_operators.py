@@ -214,3 +214,22 @@ def test_status_counts_with_a_missing_snapshot_number(spark):
               for r in counts_by_snapshot(df).collect()}
     assert counts == {(1, "Open"): (1, 0, 1), (3, "Won"): (1, 0, 1), (3, None): (1, 0, 1)}
     assert status_transitions(df).count() == 0
+
+
+def test_utc_instant_and_literals_ignore_the_session_time_zone(spark):
+    from tablepipes.functions.columns import ntz_literal, utc_instant
+    texts = ["2025-03-09T01:30:00-05:00", "2025-11-02T01:30:00.250-04:00", "2025-03-10T10:00:00Z",
+             "2025-03-10T10:00:00+01:00", "not a time", None]
+    expected = [dt.datetime(2025, 3, 9, 6, 30), dt.datetime(2025, 11, 2, 5, 30, 0, 250000),
+                dt.datetime(2025, 3, 10, 10, 0), dt.datetime(2025, 3, 10, 9, 0), None, None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            got = [r.u for r in df.select(utc_instant(F.col("t")).alias("u")).collect()]
+            assert got == expected, zone
+            stamp = dt.datetime(2025, 3, 9, 2, 30)
+            assert spark.range(1).select(ntz_literal(stamp).alias("s")).first().s == stamp, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
