@@ -9,6 +9,7 @@ from tablepipes.functions.columns import (
     parse_flag,
     round_sig_figs,
     utc_instant,
+    utc_wall_time,
     whole_minutes,
     whole_seconds,
 )
@@ -22,6 +23,7 @@ __all__ = [
     "parse_flag",
     "round_sig_figs",
     "utc_instant",
+    "utc_wall_time",
     "whole_minutes",
     "whole_seconds",
 ]

@@ -70,8 +70,12 @@ def utc_instant(text: Column) -> Column:
     That is exact arithmetic, so the result does not depend on the session
     time zone.  Unreadable text gives null.
     """
-    return F.timestamp_add("MICROSECOND", F.unix_micros(F.try_to_timestamp(text)),
-                           F.lit(_EPOCH).cast("timestamp_ntz"))
+    return utc_wall_time(F.try_to_timestamp(text))
+
+
+def utc_wall_time(instant: Column) -> Column:
+    """A ``timestamp`` instant as its UTC wall time (``timestamp_ntz``), whatever the session zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit(_EPOCH).cast("timestamp_ntz"))
 
 
 def micros_since_epoch(ntz: Column) -> Column:

@@ -13,7 +13,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablepipes.functions.columns import ntz_literal
+from tablepipes.functions.columns import ntz_literal, utc_wall_time
 
 from tablepipes.functions.log_patterns import (
     FIELD_TYPES,
@@ -81,7 +81,7 @@ def read_log_files(spark: SparkSession, root: str, glob: str = "*activity.log*",
         F.regexp_replace(F.col("_metadata.file_path"), "^(file:)?" + re.escape(root_prefix.removeprefix("file:")),
                          "").alias("log_file"),
         F.col("_metadata.file_block_start").alias("_split"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+        utc_wall_time(F.col("_metadata.file_modification_time")).alias("modified_at"),
         F.monotonically_increasing_id().alias("_id"), F.col("value").alias("message"))
     splits = rows.groupBy("log_file", "_split").agg(F.min("_id").alias("_first_id"),
                                                     F.count(F.lit(1)).alias("_lines"))

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
-import time
 
 from tablepipes.sources.log_files import read_log_files
 
@@ -34,4 +34,7 @@ def test_split_reads_number_lines_exactly(spark, tmp_path):
     assert got == expected
     assert len(rows) == len(expected)
     assert splits > 10
-    assert all(r.modified_at is not None and r.modified_at.year >= time.gmtime(0).tm_year for r in rows)
+    stamps = {r.log_file: r.modified_at for r in rows}
+    for log_file, stamp in stamps.items():
+        utc = dt.datetime.fromtimestamp(os.path.getmtime(root / log_file), dt.timezone.utc).replace(tzinfo=None)
+        assert abs((stamp - utc).total_seconds()) < 1, log_file
