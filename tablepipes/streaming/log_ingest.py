@@ -27,12 +27,22 @@ def emit_batch(lines: DataFrame, run_no: int, out_path: str) -> None:
     overwrite_partitions(tagged.select(*INGESTED_COLUMNS), out_path, ["run_no"])
 
 
-def run_log_ingest(line_stream: DataFrame, root: str) -> None:
-    """Take every log file not taken before; output and checkpoint live under ``root``."""
+def run_log_ingest(line_stream: DataFrame, root: str) -> DataFrame:
+    """Take every log file not taken before and return the lines this call emitted.
+
+    Output and checkpoint live under ``root``.  When no file is new the
+    result has zero rows and the full schema.
+    """
+    spark = line_stream.sparkSession
+    taken: list[int] = []
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         emit_batch(batch, batch_id + 1, f"{root}/lines")
+        taken.append(batch_id + 1)
 
     run_until_caught_up(line_stream, handle, f"{root}/checkpoint")
+    lines = ingested_lines(spark, root)
+    return lines.filter(F.col("run_no").isin(taken)) if taken else lines.filter(F.lit(False))
 
 
 def ingested_lines(spark: SparkSession, root: str, run_no: int | None = None) -> DataFrame:

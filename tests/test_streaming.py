@@ -83,3 +83,23 @@ def test_change_log_stream_equals_batch_log(spark, tmp_path):
     assert_same_rows(got.collect(), got.columns, expected.columns, expected.collect())
     ops = sorted(r.OPERATION for r in got.filter(F.col("DATA_CHANGE_DATETIME") == t[2]).collect())
     assert ops == ["DELETE", "UPDATE"]
+
+
+def test_log_ingest_takes_each_file_once_and_returns_typed_empty_runs(spark, tmp_path):
+    from tablepipes.streaming.log_ingest import INGESTED_COLUMNS, ingested_lines, run_log_ingest
+    schema = "log_file string, line_no bigint, modified_at timestamp_ntz, message string"
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "job")
+    t = dt.datetime(2025, 3, 1, 12, 0)
+    # Made-up log lines; the notes file is not one of the three streams.
+    _land(spark, [("h/web_activity.log.1", 1, t, "a"), ("h/web_activity.log.1", 2, t, "b")], schema, landing,
+          "f1", 1_700_000_000)
+    _land(spark, [("h/notes.txt", 1, t, "skip me")], schema, landing, "f2", 1_700_000_001)
+    first = run_log_ingest(read_file_stream(spark, landing, schema), root)
+    assert sorted(r.message for r in first.collect()) == ["a", "b"]
+    nothing = run_log_ingest(read_file_stream(spark, landing, schema), root)
+    assert nothing.count() == 0 and nothing.columns == INGESTED_COLUMNS
+    _land(spark, [("h/cart_activity.log", 1, t, "c")], schema, landing, "f3", 1_700_000_002)
+    third = run_log_ingest(read_file_stream(spark, landing, schema), root)
+    assert [(r.stream, r.message) for r in third.collect()] == [("cart", "c")]
+    every = ingested_lines(spark, root).collect()
+    assert sorted(r.message for r in every) == ["a", "b", "c"]
