@@ -103,3 +103,13 @@ def test_log_ingest_takes_each_file_once_and_returns_typed_empty_runs(spark, tmp
     assert [(r.stream, r.message) for r in third.collect()] == [("cart", "c")]
     every = ingested_lines(spark, root).collect()
     assert sorted(r.message for r in every) == ["a", "b", "c"]
+
+
+def test_session_export_over_no_valid_lines_writes_typed_empty_tables(spark, tmp_path):
+    from tablepipes.plans.clickstream import export_sessions, read_event_history
+    history = read_event_history(spark, str(tmp_path / "no_history"))
+    sessions = export_sessions(history, "empty_events_table", "empty_sessions_table", str(tmp_path / "out"))
+    assert sessions.count() == 0
+    assert sessions.columns[:2] == ["session", "user_id"]
+    events = spark.table("empty_events_table")
+    assert events.count() == 0 and "session" in events.columns
