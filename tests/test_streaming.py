@@ -113,3 +113,36 @@ def test_session_export_over_no_valid_lines_writes_typed_empty_tables(spark, tmp
     assert sessions.columns[:2] == ["session", "user_id"]
     events = spark.table("empty_events_table")
     assert events.count() == 0 and "session" in events.columns
+
+
+def _web_line(ts: str, user: str, n: int) -> str:
+    """A made-up web activity line in the stream's format."""
+    return (f"{ts} event_id=00000000-0000-0000-0000-{n:012d} type=web user_id={user} "
+            f'path=/p referrer=/r user_agent="ua"')
+
+
+def test_resessionized_sessions_do_not_depend_on_the_batch_split(spark, tmp_path):
+    from tablepipes.streaming.resessionize import current_sessions, run_resessionize
+    schema = "log_file string, line_no bigint, modified_at timestamp_ntz, message string"
+    t = dt.datetime(2025, 3, 1)
+    files = {
+        "h/web_activity.log.1": [_web_line("2025-03-01T10:00:00Z", "u1", 1), _web_line("2025-03-01T11:00:00Z", "u1", 2),
+                                 _web_line("2025-03-01T10:05:00Z", "u2", 3)],
+        "h/web_activity.log.2": [_web_line("2025-03-01T10:30:00Z", "u1", 4), _web_line("2025-03-01T12:00:00Z", "u2", 5)],
+        "h/web_activity.log.3": [_web_line("2025-03-01T10:31:00Z", "u2", 6)],
+    }
+    rows = {name: [(name, i + 1, t, line) for i, line in enumerate(lines)] for name, lines in files.items()}
+    results = []
+    for split in ([["h/web_activity.log.1", "h/web_activity.log.2", "h/web_activity.log.3"]],
+                  [["h/web_activity.log.1"], ["h/web_activity.log.3"], ["h/web_activity.log.2"]]):
+        case = tmp_path / f"split{len(results)}"
+        landing, root = str(case / "landing"), str(case / "job")
+        for i, names in enumerate(split):
+            _land(spark, [r for n in names for r in rows[n]], schema, landing, f"b{i}", 1_700_000_000 + i)
+            run_resessionize(read_file_stream(spark, landing, schema), root, buckets=4)
+        results.append(sorted(tuple(r) for r in current_sessions(spark, root).collect()))
+    assert results[0] == results[1]
+    by_user = {}
+    for r in results[0]:
+        by_user.setdefault(r[0], []).append(r[4])
+    assert by_user == {"u1": [3], "u2": [2, 1]}
