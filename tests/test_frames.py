@@ -55,3 +55,13 @@ def test_csv_round_trip_and_fan_out(spark, tmp_path):
     seen = []
     write_many([df, df.limit(1)], [lambda d: seen.append(d.count()), lambda d: seen.append(d.count())])
     assert seen == [2, 1]
+
+
+def test_monthly_parquet_files_merge_drifting_columns(spark, tmp_path):
+    from tablepipes.sources.files import read_parquet_files
+    jan, feb = str(tmp_path / "2025-01"), str(tmp_path / "2025-02")
+    spark.createDataFrame([(1, 2.5)], "VendorID int, fare double").write.parquet(jan)
+    spark.createDataFrame([(2, 3.5, 1)], "VendorID int, fare double, cbd_fee int").write.parquet(feb)
+    merged = read_parquet_files(spark, jan, feb)
+    assert sorted(merged.columns) == ["VendorID", "cbd_fee", "fare"]
+    assert sorted((r.VendorID, r.cbd_fee) for r in merged.collect()) == [(1, None), (2, 1)]
