@@ -52,9 +52,10 @@ def _fields(line: Column) -> Column:
 def parse_csv_attachments(attachments: DataFrame, keep: tuple[str, ...] = ("mail_id", "attachment_name")) -> DataFrame:
     """One row per data line: ``keep`` columns, ``row_no`` (1 = first line after the header), ``record``.
 
-    Lines end in CR LF or LF; a final line end makes no row.  Fields are
-    split on commas outside double quotes, quotes are removed and doubled
-    quotes inside become one.  An empty field maps to the empty string.
+    Lines end in CR LF or LF; a final line end makes no row, and a quoted
+    field may not span lines.  Fields are split on commas outside double
+    quotes, quotes are removed and doubled quotes inside become one.  An
+    empty field maps to the empty string.
     """
     lines = F.split(F.regexp_replace(F.col("content"), r"\r?\n\z", ""), r"\r?\n", -1)
     staged = attachments.filter(F.col("content").isNotNull()) \

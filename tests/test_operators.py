@@ -233,3 +233,26 @@ def test_utc_instant_and_literals_ignore_the_session_time_zone(spark):
             assert spark.range(1).select(ntz_literal(stamp).alias("s")).first().s == stamp, zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_csv_attachments_agree_with_the_csv_module(spark):
+    import csv
+    import io
+    rng = random.Random(11)
+    alphabet = ['a', 'b', ' ', ',', '"', 'é', '1', '.', '-']
+    header = ["policy_number", "claim_reference", "paid_amount", "notes"]
+    attachments, expected = [], {}
+    for mail_id in range(1, 6):
+        buf = io.StringIO()
+        writer = csv.writer(buf, lineterminator="\r\n")
+        writer.writerow(header)
+        rows = [["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8))) for _ in header]
+                for _ in range(rng.randint(0, 40))]
+        writer.writerows(rows)
+        attachments.append((mail_id, f"TPA_Claim_Data_{mail_id}.csv", buf.getvalue()))
+        parsed = list(csv.reader(io.StringIO(buf.getvalue())))
+        for i, fields in enumerate(parsed[1:], start=1):
+            expected[(mail_id, i)] = dict(zip(parsed[0], fields))
+    df = spark.createDataFrame(attachments, "mail_id long, attachment_name string, content string")
+    got = {(r.mail_id, r.row_no): r.record for r in parse_csv_attachments(df).collect()}
+    assert got == expected
