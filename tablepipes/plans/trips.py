@@ -140,6 +140,29 @@ def normalize_weather_rows(daily_rows: DataFrame) -> DataFrame:
         round_sig_figs(F.col("w.sunshine_duration") / F.lit(3600.0), 3).alias("hours_sunshine"))
 
 
+def fetch_failures(responses: DataFrame, daily_rows: DataFrame) -> DataFrame:
+    """Responses whose HTTP status is not 200, with the days they asked for and how many stay uncovered.
+
+    A requested day is uncovered when no successful response has a row for
+    it.  Each failed request's range is expanded to days and matched to the
+    covered days (one row per calendar day) with a left join; a reversed or
+    unreadable range requests no days.
+    """
+    failed = responses.filter(~F.col("http_status").eqNullSafe(F.lit(200)))
+    days = failed.select("fetch_id", "fetched_at", "http_status", "start_date", "end_date",
+                         F.explode(F.when(F.to_date("start_date") <= F.to_date("end_date"),
+                                          F.sequence(F.to_date("start_date"), F.to_date("end_date"))))
+                         .alias("_day"))
+    covered = daily_rows.select(F.to_date("time").alias("_day")).distinct().withColumn("_covered", F.lit(True))
+    flagged = days.join(covered, "_day", "left")
+    counted = flagged.groupBy("fetch_id", "fetched_at", "http_status", "start_date", "end_date").agg(
+        F.count(F.lit(1)).alias("requested_days"), F.count_if(F.col("_covered").isNull()).alias("uncovered_days"))
+    unreadable = failed.join(counted.select("fetch_id"), "fetch_id", "left_anti").select(
+        "fetch_id", "fetched_at", "http_status", "start_date", "end_date",
+        F.lit(0).cast("long").alias("requested_days"), F.lit(0).cast("long").alias("uncovered_days"))
+    return counted.unionByName(unreadable)
+
+
 def metrics_with_weather(daily: DataFrame, weather: DataFrame) -> DataFrame:
     """Left join of daily metrics to the day's weather; the weather date key is dropped.
 
@@ -196,6 +219,12 @@ def weather_rows(spark: SparkSession, folder: str) -> DataFrame:
     return weather_daily_rows(read_table(spark, folder, "weather_responses"))
 
 
+def weather_fetch_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed weather fetches and the days they leave without weather."""
+    responses = read_table(spark, folder, "weather_responses")
+    return fetch_failures(responses, weather_daily_rows(responses))
+
+
 def normalize_weather(spark: SparkSession, folder: str) -> DataFrame:
     return normalize_weather_rows(weather_rows(spark, folder))
 

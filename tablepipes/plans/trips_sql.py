@@ -88,3 +88,16 @@ ranked AS (
 SELECT pickup_day, CAST(total AS BIGINT) AS total_trips, PULocationID AS busiest_zone, n AS busiest_zone_trips,
   n / total AS busiest_zone_share
 FROM ranked WHERE rn = 1"""
+
+WEATHER_FETCH_FAILURES = "WITH " + _DAILY_ROWS + """,
+covered AS (SELECT DISTINCT CAST(time AS DATE) AS day FROM rows),
+failed AS (SELECT * FROM weather_responses WHERE http_status IS DISTINCT FROM 200),
+days AS (
+  SELECT f.fetch_id, CAST(d.day AS DATE) AS day FROM failed f,
+    generate_series(CAST(f.start_date AS DATE), CAST(f.end_date AS DATE), INTERVAL 1 DAY) AS d(day)
+)
+SELECT f.fetch_id, f.fetched_at, f.http_status, f.start_date, f.end_date,
+  (SELECT count(*) FROM days WHERE days.fetch_id = f.fetch_id) AS requested_days,
+  (SELECT count(*) FROM days WHERE days.fetch_id = f.fetch_id AND days.day NOT IN (SELECT day FROM covered))
+    AS uncovered_days
+FROM failed f"""

@@ -54,6 +54,7 @@ CASES = [
     (trips.trip_quality_report, trips_sql.TRIP_QUALITY_REPORT),
     (trips.weather_rows, trips_sql.WEATHER_DAILY_ROWS),
     (trips.normalize_weather, trips_sql.NORMALIZE_WEATHER),
+    (trips.weather_fetch_failures, trips_sql.WEATHER_FETCH_FAILURES),
     (trips.daily_metrics_with_weather, trips_sql.DAILY_METRICS_WITH_WEATHER),
     (customers.customer_cdc_log, customers_sql.CUSTOMER_CDC_LOG),
     (customers.snapshot_diff, customers_sql.SNAPSHOT_DIFF),

@@ -256,3 +256,15 @@ def test_csv_attachments_agree_with_the_csv_module(spark):
     df = spark.createDataFrame(attachments, "mail_id long, attachment_name string, content string")
     got = {(r.mail_id, r.row_no): r.record for r in parse_csv_attachments(df).collect()}
     assert got == expected
+
+
+def test_weather_fetch_failures_count_uncovered_days(spark):
+    from tablepipes.plans.trips import fetch_failures
+    t = dt.datetime(2025, 3, 1, 6, 0)
+    responses = spark.createDataFrame(
+        [(1, t, 200, "2025-01-01", "2025-01-03", ""), (2, t, 429, "2025-01-02", "2025-01-05", ""),
+         (3, t, 500, "2025-01-09", "2025-01-08", "")],
+        "fetch_id bigint, fetched_at timestamp_ntz, http_status int, start_date string, end_date string, body string")
+    daily = spark.createDataFrame([("2025-01-01",), ("2025-01-02",), ("2025-01-03",)], "time string")
+    got = {r.fetch_id: (r.requested_days, r.uncovered_days) for r in fetch_failures(responses, daily).collect()}
+    assert got == {2: (4, 2), 3: (0, 0)}
