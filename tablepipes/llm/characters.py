@@ -56,17 +56,25 @@ def _powers(length: int) -> tuple[np.ndarray, np.ndarray]:
     return run(_ODD), run(inverse)
 
 
-def substring_hashes(codes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of ``codes[begin:end]``; equal substrings have equal hashes wherever they lie."""
-    size = max(1 << 20, 1 << int(len(codes)).bit_length())
-    powers, inverses = _powers(size)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(codes) * powers[: len(codes)], dtype=np.uint64)])
-    return mixed((sums[ends] - sums[begins]) * inverses[begins])
+class SubstringHashes:
+    """64-bit hashes of any substrings of ``codes``; equal substrings have equal hashes wherever they lie."""
+
+    def __init__(self, codes: np.ndarray):
+        powers, self.inverses = _powers(max(1 << 20, 1 << int(len(codes)).bit_length()))
+        scattered = mixed(codes) * powers[: len(codes)]
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scattered, dtype=np.uint64)])
+
+    def of(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self.sums[ends] - self.sums[begins]) * self.inverses[begins])
+
+
+def words_of(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of folded text begin and end."""
+    gaps = np.flatnonzero(codes == GAP)
+    real = gaps[1:] > gaps[:-1] + 1
+    return gaps[:-1][real] + 1, gaps[1:][real]
 
 
 def word_hashes(codes: np.ndarray) -> np.ndarray:
     """Hashes of the words of folded text, in order."""
-    gaps = np.flatnonzero(codes == GAP)
-    begins, ends = gaps[:-1] + 1, gaps[1:]
-    real = ends > begins
-    return substring_hashes(codes, begins[real], ends[real])
+    return SubstringHashes(codes).of(*words_of(codes))
