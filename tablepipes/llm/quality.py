@@ -87,7 +87,7 @@ class AdditiveModel:
 
     def __init__(self, rows: np.ndarray, labels: np.ndarray):
         inner = np.linspace(0, 1, BINS + 1)[1:-1]
-        self.edges = [np.unique(np.quantile(column, inner)) for column in rows.T]
+        self.edges = [np.unique(np.quantile(column, inner)) if len(column) else column for column in rows.T]
         self.tables = [np.zeros(len(edges) + 1) for edges in self.edges]
         self.pairs: list[tuple[int, int, np.ndarray]] = []
         share = (labels.sum() + 1) / (len(labels) + 2)
