@@ -55,7 +55,9 @@ def sessionize(events: DataFrame, *, user_col: str = "user_id", time_col: str =
     ordered = Window.partitionBy(*keys).orderBy(time_col, *order_cols, *tiebreak_cols)
     local_prev = F.lag(time_col).over(ordered)
     local_gap = whole_minutes(local_prev, ts)
-    marked = events.withColumn("_bucket", F.date_trunc(bucket_unit, ts)) \
+    # Events without a readable time come last and stay in the user's last session.
+    bucket = F.coalesce(F.date_trunc(bucket_unit, ts), F.lit("9999-12-31").cast("timestamp"))
+    marked = events.withColumn("_bucket", bucket) \
         .withColumn("_first", F.row_number().over(ordered) == 1) \
         .withColumn("_local_gap", local_gap) \
         .withColumn("_opens_inside", F.when(~F.col("_first") & opens(F.col("_local_gap"), F.col(action_col)), 1)

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 from tablepipes.functions.columns import parse_flag
 from tablepipes.operators.dedupe import keep_first
-from tablepipes.session import scratch_path
-from tablepipes.sinks.writers import write_csv, write_lakehouse_table, write_parquet
+from tablepipes.session import cut_lineage, scratch_path
+from tablepipes.sinks.writers import overwrite_partitions, write_csv, write_lakehouse_table, write_parquet
 from tablepipes.sources.claim_mail import (
     is_claim_attachment,
     parse_csv_attachments,
     select_attachments,
 )
-from tablepipes.tables import read_table
+from tablepipes.tables import read_or_empty, read_table
 
 # Target claim schema: column name and type, in output order.
 CLAIM_SCHEMA = [
@@ -46,13 +46,17 @@ HIGH_PAID = 10000
 EXPORTED_SUBSETS = ["open_pending_claims", "claims_last_90_days", "paid_amount_greater_10000"]
 
 
+# Text that is read as a number; other text that a cast would take, such as NaN, inf or 5d, is not.
+NUMBERS = {"bigint": r"^\s*[+-]?\d+\s*$", "double": r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"}
+
+
 def _typed(text: Column, dtype: str) -> Column:
     value = F.nullif(text, F.lit(""))
     if dtype == "boolean":
         return parse_flag(value)
     if dtype == "string":
         return value
-    return value.try_cast(dtype)
+    return F.when(value.rlike(NUMBERS[dtype]), value.try_cast(dtype))
 
 
 def conform_rows(parsed: DataFrame, keep: tuple[str, ...] = ("mail_id", "attachment_name", "row_no")) -> DataFrame:
@@ -144,16 +148,28 @@ def broker_summary(enriched: DataFrame) -> DataFrame:
         F.sum("total_incurred").alias("incurred_total"))
 
 
+ARCHIVE_SCHEMA = ("mail_id bigint, received_at timestamp_ntz, attachment_name string, content string, "
+                  "received_on date")
+
+
 def append_batches(attachments: DataFrame, history_path: str) -> None:
     """Append daily batches (UTC date of ``received_at``) to the claims history.
 
-    Each date's rows are deduplicated within that date only and written to the
-    date's partition with dynamic partition overwrite, so rerunning a batch
-    replaces it instead of adding it twice; other dates are untouched.
+    The attachments are archived beside the history.  The mails of one date
+    may come in several runs: each run rebuilds the dates it touches from all
+    their archived attachments, with duplicates removed within a date only.
+    So nothing is lost or added twice however the mails are split or repeated,
+    and other dates are untouched.
     """
-    batch = ingest_batch(attachments, F.to_date("received_at"))
-    batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("date_loaded").parquet(history_path)
+    archive_path = f"{history_path.rstrip('/')}_attachments"
+    received = attachments.select("mail_id", "received_at", "attachment_name", "content",
+                                  F.to_date("received_at").alias("received_on"))
+    dates = [r[0] for r in received.select("received_on").distinct().collect()]
+    earlier = read_or_empty(attachments.sparkSession, archive_path, ARCHIVE_SCHEMA).filter(F.col("received_on").isin(dates))
+    # Written out before the partitions that it was read from are replaced.
+    merged = cut_lineage(earlier.unionByName(received).dropDuplicates(["mail_id", "attachment_name"]))
+    overwrite_partitions(merged, archive_path, ["received_on"])
+    overwrite_partitions(ingest_batch(merged, F.to_date("received_at")), history_path, ["date_loaded"])
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:

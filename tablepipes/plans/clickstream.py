@@ -28,7 +28,7 @@ from tablepipes.sources.log_files import (
     scan_log_streams,
     stream_of,
 )
-from tablepipes.tables import read_table
+from tablepipes.tables import read_or_empty, read_table
 
 TIMELINE_COLUMNS = ["log_file", "line_no", "message", "timestamp", "event_id", "user_id",
                     "user_action", "time_pretty"]
@@ -236,17 +236,17 @@ def daily_purchase_revenue(lines: DataFrame) -> DataFrame:
 def append_event_batches(lines: DataFrame, history_path: str) -> None:
     """Normalize lines and append them to the history, one batch per file modification time.
 
-    Each batch is written to its own partition with dynamic overwrite, so
-    replaying a batch replaces its rows instead of adding them again, and
-    earlier batches are never touched.  Repeated events in different batches
-    stay repeated.
+    Rows are only ever added.  A line that the history already holds is not
+    added again, so a batch may be replayed, or come in several runs.
+    Repeated events on different lines stay repeated.
     """
     parsed = parse_log_lines_flagged(lines, extra_cols=("modified_at",), valid_only=True)
     events = timeline_from_parsed(parsed, extra_cols=("modified_at",)) \
         .withColumnRenamed("modified_at", "batch_time") \
         .withColumn("_batch", micros_since_epoch(F.col("batch_time")))
-    events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("_batch").parquet(history_path)
+    held = read_or_empty(lines.sparkSession, history_path, HISTORY_SCHEMA).select("_batch", "log_file", "line_no")
+    events.join(held, ["_batch", "log_file", "line_no"], "left_anti") \
+        .write.mode("append").partitionBy("_batch").parquet(history_path)
 
 
 def read_event_history(spark: SparkSession, history_path: str) -> DataFrame:

@@ -110,18 +110,23 @@ def version_history(log: DataFrame) -> DataFrame:
 
 
 def merge_changes(target: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply one run's changes to a current table keyed by SEQ (re-applying is a no-op).
+    """Apply one run's changes to a current table keyed by SEQ (re-applying any run is a no-op).
 
-    INSERT and UPDATE rows replace the key's row and set ``last_changed``;
-    DELETE rows remove it.
+    INSERT and UPDATE rows replace the key's row and set ``last_changed``.
+    DELETE rows mark it ``deleted``; the mark keeps an older change from
+    bringing the row back.  Changes no newer than the key's last one are
+    ignored.
     """
     latest = changes.groupBy(KEY).agg(
         F.max_by(F.struct(*PAYLOAD, "OPERATION", "DATA_CHANGE_DATETIME"), "DATA_CHANGE_DATETIME").alias("c"))
-    kept = target.join(latest.select(KEY), KEY, "left_anti")
-    upserts = latest.filter(F.col("c.OPERATION") != "DELETE").select(
-        KEY, *[F.col(f"c.{c}").alias(c) for c in PAYLOAD],
-        F.col("c.DATA_CHANGE_DATETIME").alias("last_changed"))
-    return kept.unionByName(upserts)
+    applied = latest.select(KEY, *[F.col(f"c.{c}").alias(c) for c in PAYLOAD],
+                            F.col("c.DATA_CHANGE_DATETIME").alias("last_changed"),
+                            (F.col("c.OPERATION") == "DELETE").alias("deleted"))
+    columns = [*PAYLOAD, "last_changed", "deleted"]
+    # Of equal times the row of the table stays.
+    rows = target.withColumn("_new", F.lit(0)).unionByName(applied.withColumn("_new", F.lit(1)))
+    last = rows.groupBy(KEY).agg(F.max_by(F.struct(*columns), F.struct("last_changed", -F.col("_new"))).alias("r"))
+    return last.select(KEY, *[F.col(f"r.{c}").alias(c) for c in columns])
 
 
 def replay_log(log: DataFrame, upto_time) -> DataFrame:
@@ -188,10 +193,10 @@ def merge_customer_changes(spark: SparkSession, folder: str, target_root: str |
     log = spark.read.schema(CDC_SCHEMA).parquet(log_path)
     step_times = [r[0] for r in snapshots.select("taken_at").distinct().orderBy("taken_at").collect()]
     target = spark.createDataFrame([], "SEQ bigint, FIRST string, LAST string, AGE bigint, STATE string, "
-                                       "ZIP string, last_changed timestamp_ntz")
+                                       "ZIP string, last_changed timestamp_ntz, deleted boolean")
     for i, t in enumerate(step_times):
         merged = merge_changes(target, log.filter(F.col("DATA_CHANGE_DATETIME") == ntz_literal(t)))
         version_path = f"{root}/current/v{i:05d}"
         write_parquet(merged, version_path)
         target = spark.read.parquet(version_path)
-    return target
+    return target.filter("NOT deleted").drop("deleted")

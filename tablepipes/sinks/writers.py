@@ -42,12 +42,19 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode(mode)
+    """Write a folder of Parquet files; ``overwrite`` replaces all of it, also partitions that ``df`` lacks."""
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace exactly the partitions present in ``df`` (others untouched)."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(*partition_by).parquet(path)
+
+
 def replace_catalog_table(df: DataFrame, table: str, path: str | None = None, fmt: str = "parquet") -> None:
     """Create the catalog table over the exported data, or replace it when it exists.
 

@@ -64,6 +64,7 @@ def parse_csv_attachments(attachments: DataFrame, keep: tuple[str, ...] = ("mail
                 F.posexplode(F.slice("_lines", 2, F.size("_lines") - 1)).alias("_pos", "_line"))
     spread = staged.repartition(*keep, "_pos")
     pairs = F.filter(F.arrays_zip(F.col("_header").alias("k"), _fields(F.col("_line")).alias("v")),
-                     lambda e: e["k"].isNotNull())
+                     # The first column of a repeated header name wins.
+                     lambda e, i: e["k"].isNotNull() & (F.array_position("_header", e["k"]) == i + 1))
     return spread.select(*keep, (F.col("_pos") + 1).cast("long").alias("row_no"),
                          F.map_from_entries(pairs).alias("record"))

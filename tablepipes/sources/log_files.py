@@ -23,7 +23,10 @@ from tablepipes.functions.log_patterns import (
     compile_format,
 )
 
-_SEPARATOR = "\u0001"
+# Fields are joined by a control character and a letter.  Where a line itself holds that
+# character, it is written with another letter, so no field can be cut by it.
+_CONTROL = "\u0001"
+_SEPARATOR, _WRITTEN = f"{_CONTROL}s", f"{_CONTROL}w"
 
 PARSED_COLUMNS = ["log_file", "line_no", "stream", "message", "timestamp", "event_id", "event_type",
                   "user_id", "path", "referrer", "user_agent", "cart_id", "cart_action", "product_id",
@@ -101,8 +104,7 @@ def parse_log_lines_flagged(lines: DataFrame, extra_cols: tuple[str, ...] = (),
     pattern, which rewrites a matching line to its fields joined by a
     separator character and leaves any other line unchanged.  A line is
     therefore valid exactly when the result holds the separator (every format
-    captures at least two fields); only a line that already contains the
-    separator is tested with a second match.  The rewrite sits in its own
+    captures at least two fields).  The rewrite sits in its own
     projection so it is evaluated once per line.  A line that does not match
     keeps its row with every field null; ``timestamp`` stays the written text.
 
@@ -119,7 +121,7 @@ def parse_log_lines_flagged(lines: DataFrame, extra_cols: tuple[str, ...] = (),
     matches = None
     for s, c in compiled.items():
         replacement = _SEPARATOR.join(f"${i + 1}" for i in range(len(c.fields)))
-        rewrite = F.regexp_replace(message, c.regex, replacement)
+        rewrite = F.regexp_replace(F.replace(message, F.lit(_CONTROL), F.lit(_WRITTEN)), c.regex, replacement)
         match = F.coalesce(message.rlike(c.regex), F.lit(False))
         rewritten = F.when(stream == s, rewrite) if rewritten is None else rewritten.when(stream == s, rewrite)
         matches = F.when(stream == s, match) if matches is None else matches.when(stream == s, match)
@@ -130,8 +132,7 @@ def parse_log_lines_flagged(lines: DataFrame, extra_cols: tuple[str, ...] = (),
         scanned = scanned.filter(matches)
     rewritten_lines = scanned.select(*base, rewritten.alias("_rewritten"))
     holds_separator = F.instr(F.col("_rewritten"), _SEPARATOR) > 0
-    valid = F.lit(True) if valid_only else \
-        F.when(F.instr(message, _SEPARATOR) > 0, F.coalesce(matches, F.lit(False))).otherwise(holds_separator)
+    valid = F.lit(True) if valid_only else holds_separator
     flagged = rewritten_lines.select(*base, "_rewritten", valid.alias("_valid"))
     staged = flagged.select(*base, "_valid",
                             F.when(F.col("_valid"), F.split(F.col("_rewritten"), _SEPARATOR)).alias("_parts"))
@@ -142,7 +143,7 @@ def parse_log_lines_flagged(lines: DataFrame, extra_cols: tuple[str, ...] = (),
         for s, c in compiled.items():
             raw = {RENAMES.get(f, f): i for i, f in enumerate(c.fields)}
             if out_name in raw:
-                value = F.col("_parts").getItem(raw[out_name])
+                value = F.replace(F.col("_parts").getItem(raw[out_name]), F.lit(_WRITTEN), F.lit(_CONTROL))
                 expr = F.when(stream == s, value) if expr is None else expr.when(stream == s, value)
         typed = expr if expr is not None else F.lit(None)
         if out_name in FIELD_TYPES:

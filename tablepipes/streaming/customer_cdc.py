@@ -1,11 +1,10 @@
 """Customer change log maintained from a stream of whole snapshots.
 
-Each micro-batch holds one or more whole snapshots.  Snapshot ``k`` is
-compared with snapshot ``k - 1`` taken from the snapshot archive this job
-keeps, and its changes replace the log partition of ``k``; then ``k`` is
-archived.  Both writes replace partitions keyed by ``k``, so a batch replayed
-after a failure leaves the same log, and the stream checkpoint makes a
-restart begin at the first snapshot not yet committed.
+A snapshot may arrive in several micro-batches.  Its rows are added to the
+archive of snapshots that this job keeps; then the step from the snapshot
+before it and the step to the one after it are logged anew from the archive.
+All writes replace partitions keyed by the snapshot, so a batch replayed after
+a failure leaves the same log.
 """
 
 from __future__ import annotations
@@ -14,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablepipes.plans.customers import CDC_COLUMNS, CUSTOMER_COLUMNS, diff_pair
-from tablepipes.streaming.runner import overwrite_partitions, read_or_empty, run_until_caught_up
+from tablepipes.session import cut_lineage
+from tablepipes.sinks.writers import overwrite_partitions
+from tablepipes.streaming.runner import run_until_caught_up
+from tablepipes.tables import read_or_empty
 
 SNAPSHOT_SCHEMA = ("snapshot_no bigint, taken_at timestamp_ntz, SEQ bigint, FIRST string, LAST string, "
                    "AGE bigint, STATE string, ZIP string")
@@ -23,17 +25,24 @@ LOG_SCHEMA = ("SEQ bigint, FIRST string, LAST string, AGE bigint, STATE string,
 
 
 def log_snapshots(batch: DataFrame, archive_path: str, log_path: str) -> None:
-    """Log the changes of every snapshot in ``batch`` (in number order) and archive it."""
+    """Archive the rows of ``batch`` and log anew the steps to and from their snapshots."""
     spark = batch.sparkSession
     numbers = sorted(r[0] for r in batch.select("snapshot_no").distinct().collect())
     for k in numbers:
-        new = batch.filter(F.col("snapshot_no") == k)
-        taken_at = new.agg(F.max("taken_at")).first()[0]
-        old = read_or_empty(spark, archive_path, SNAPSHOT_SCHEMA).filter(F.col("snapshot_no") == k - 1)
-        changes = diff_pair(old.select(*CUSTOMER_COLUMNS), new.select(*CUSTOMER_COLUMNS), taken_at)
-        overwrite_partitions(changes.withColumn("snapshot_no", F.lit(k).cast("long")), log_path, ["snapshot_no"])
-        overwrite_partitions(new.select(*[c.split()[0] for c in SNAPSHOT_SCHEMA.split(", ")]),
+        archived = read_or_empty(spark, archive_path, SNAPSHOT_SCHEMA).filter(F.col("snapshot_no") == k)
+        arrived = batch.filter(F.col("snapshot_no") == k).select(archived.columns)
+        # Written out before the partition that it was partly read from is replaced.
+        overwrite_partitions(cut_lineage(archived.unionByName(arrived).dropDuplicates(["SEQ"])),
                              archive_path, ["snapshot_no"])
+    archive = read_or_empty(spark, archive_path, SNAPSHOT_SCHEMA)
+    known = {r[0]: r[1] for r in archive.groupBy("snapshot_no").agg(F.max("taken_at")).collect()}
+    for k in sorted({k for n in numbers for k in (n, n + 1)} & known.keys()):
+        old, new = (archive.filter(F.col("snapshot_no") == n).select(*CUSTOMER_COLUMNS) for n in (k - 1, k))
+        # A row without an operation marks the step, so that its partition is replaced even if nothing changed.
+        changes = diff_pair(old, new, known[k])
+        mark = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in changes.schema])
+        overwrite_partitions(changes.unionByName(mark).withColumn("snapshot_no", F.lit(k).cast("long")),
+                             log_path, ["snapshot_no"])
 
 
 def run_customer_cdc(snapshot_stream: DataFrame, root: str) -> None:
@@ -45,4 +54,4 @@ def run_customer_cdc(snapshot_stream: DataFrame, root: str) -> None:
 
 
 def read_change_log(spark: SparkSession, root: str) -> DataFrame:
-    return read_or_empty(spark, f"{root}/log", LOG_SCHEMA).select(*CDC_COLUMNS)
+    return read_or_empty(spark, f"{root}/log", LOG_SCHEMA).filter(F.col("OPERATION").isNotNull()).select(*CDC_COLUMNS)

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablepipes.sources.log_files import scan_log_streams
-from tablepipes.streaming.runner import overwrite_partitions, read_or_empty, run_until_caught_up
+from tablepipes.sinks.writers import overwrite_partitions
+from tablepipes.streaming.runner import run_until_caught_up
+from tablepipes.tables import read_or_empty
 
 INGESTED_SCHEMA = ("stream string, log_file string, line_no bigint, modified_at timestamp_ntz, message string, "
                    "run_no bigint")

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from tablepipes.operators.sessions import sessionize
 from tablepipes.plans.clickstream import SESSION_GAP_MINUTES, normalize_lines
 from tablepipes.session import cut_lineage
-from tablepipes.streaming.runner import overwrite_partitions, read_or_empty, run_until_caught_up
+from tablepipes.sinks.writers import overwrite_partitions
+from tablepipes.streaming.runner import run_until_caught_up
+from tablepipes.tables import read_or_empty
 
 DEFAULT_BUCKETS = 64
 HISTORY_SCHEMA = ("log_file string, line_no bigint, message string, timestamp timestamp_ntz, event_id string, "

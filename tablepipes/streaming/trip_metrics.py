@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from tablepipes.functions.columns import whole_minutes
 from tablepipes.plans.trips import TRIP_METRIC_COLUMNS
-from tablepipes.streaming.runner import overwrite_partitions, read_or_empty, run_until_caught_up
+from tablepipes.sinks.writers import overwrite_partitions
+from tablepipes.streaming.runner import run_until_caught_up
+from tablepipes.tables import read_or_empty
 
 METRICS_SCHEMA = ("total_amount double, total_trips bigint, total_driving_time bigint, "
                   "average_trip_time double, pickup_day date")

@@ -34,16 +34,22 @@ def test_sessions_per_hour_and_per_day_buckets_agree(spark, data_root):
 def test_applying_each_diff_to_the_old_snapshot_gives_the_new_one(spark, data_root):
     snapshots = read_table(spark, os.path.join(data_root, "sf0.001"), "customer_snapshots")
     numbers = sorted(r[0] for r in snapshots.select("snapshot_no").distinct().collect())
-    current = snapshots.limit(0).select(*CUSTOMER_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("last_changed"))
+    current = snapshots.limit(0).select(*CUSTOMER_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("last_changed"),
+                                       F.lit(False).alias("deleted"))
+    steps = []
     for k in numbers:
         new = snapshots.filter(F.col("snapshot_no") == k).select(*CUSTOMER_COLUMNS)
         stamp = snapshots.filter(F.col("snapshot_no") == k).agg(F.max("taken_at")).first()[0]
-        changes = diff_pair(current.select(*CUSTOMER_COLUMNS), new, stamp)
+        changes = diff_pair(current.filter("NOT deleted").select(*CUSTOMER_COLUMNS), new, stamp)
+        steps.append(changes.collect())
         current = spark.createDataFrame(merge_changes(current, changes).collect(), current.schema)
-        got = current.select(*CUSTOMER_COLUMNS)
+        got = current.filter("NOT deleted").select(*CUSTOMER_COLUMNS)
         assert_same_rows(got.collect(), got.columns, new.columns, new.collect())
         replayed = replay_log(change_log(snapshots), stamp)
         assert_same_rows(replayed.collect(), replayed.columns, new.columns, new.collect())
+    for step in steps:
+        again = merge_changes(current, spark.createDataFrame(step, changes.schema))
+        assert_same_rows(again.collect(), again.columns, current.columns, current.collect())
 
 
 def _plans(spark, folder):
