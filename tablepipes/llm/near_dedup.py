@@ -8,7 +8,9 @@ probability equal to their weighted Jaccard similarity.
 
 Documents that agree on a band of positions meet in a bucket.  There each is
 linked to the members most like it, the links are checked on the whole texts,
-and linked documents form a class.
+and linked documents form a class.  Where members of one bucket are then still
+in different classes, all likely links between these classes are checked too,
+so no link is lost to the choice of the most similar members.
 """
 
 from __future__ import annotations
@@ -152,6 +154,40 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield to_batch(sorted(new), LINKS)
 
 
+def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Likely links between members of different classes in each pair of blocks of a bucket."""
+    for run in _runs(batches, 3):
+        ids, classes = np.array([row[3] for row in run]), np.array([row[4] for row in run])
+        rows = np.frombuffer(b"".join(row[5] for row in run), "<u2").reshape(len(run), -1)
+        for i in range(1, len(run)):
+            other = np.flatnonzero(classes[:i] != classes[i])
+            likely = ids[other[(rows[other] == rows[i]).mean(axis=1) >= LIKELY]]
+            if likely.size:
+                yield to_batch([(min(ids[i], j), max(ids[i], j)) for j in likely], LINKS)
+
+
+def links_between_classes(members: DataFrame, nodes: DataFrame, classes: DataFrame) -> DataFrame:
+    """Likely links between members of one bucket that are in different classes.
+
+    ``members`` lists the ``id`` of each member of a ``bucket``, ``nodes`` the
+    ``signature`` of each id, and ``classes`` the ``component`` of each
+    ``node`` that has links.  A bucket is cut into blocks of ``PART`` members,
+    and every two blocks are compared in a group of their own.
+    """
+    placed = members.join(classes.withColumnRenamed("node", "id"), "id", "left") \
+        .select("bucket", "id", F.coalesce("component", "id").alias("class"))
+    # A bucket holds different classes if its smallest and its largest one differ.
+    torn = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")) \
+        .where("low < high").select("bucket", F.ceil(F.col("n") / PART).cast("int").alias("blocks"))
+    return placed.join(torn, "bucket").withColumn("block", F.pmod(F.xxhash64("id", "bucket"), "blocks").cast("int")) \
+        .join(nodes.select("id", "signature"), "id") \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .select("bucket", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
+                "id", "class", "signature") \
+        .repartition("bucket", "one", "two").sortWithinPartitions("bucket", "one", "two") \
+        .mapInArrow(_across, "a long, b long").distinct()
+
+
 def _checked(similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The first row of each run is the document itself, the others are its partners.
@@ -168,6 +204,16 @@ def _checked(similarity: float):
     return run
 
 
+def _similar(links: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The ``links`` whose whole texts are at least so similar."""
+    involved = links.select(F.explode(F.array("a", "b")).alias("id"))
+    linked_texts = only_documents(texts, involved, "id").dropDuplicates(["id"])
+    # Each document's text comes first, then those that it is compared with.
+    pairs = links.unionByName(links.select("a", F.col("a").alias("b")).distinct())
+    return cut_lineage(pairs.join(linked_texts, pairs.b == linked_texts.id).select("a", "b", "text")
+                       .repartition("a").sortWithinPartitions("a", "b").mapInArrow(_checked(similarity), "a long, b long"))
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id",
                            text_col: str = "text") -> DataFrame:
     """One row per document: its id and ``class_id``, the smallest id of the class of its near duplicates.
@@ -194,13 +240,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
     links = cut_lineage(members.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "id")
                         .mapInArrow(_linked, "a long, b long").distinct())
 
-    # The texts of linked documents, next to each document that they are compared with.
-    involved = links.select(F.explode(F.array("a", "b")).alias("id"))
-    linked_texts = only_documents(texts, involved, "id").dropDuplicates(["id"])
-    pairs = links.unionByName(links.select("a", F.col("a").alias("b")).distinct())
-    checked = pairs.join(linked_texts, pairs.b == linked_texts.id).select("a", "b", "text") \
-        .repartition("a").sortWithinPartitions("a", "b").mapInArrow(_checked(similarity), "a long, b long")
-    classes = connected_components(checked)
+    similar = _similar(links, texts, similarity)
+    classes = connected_components(similar)
+    more = cut_lineage(links_between_classes(keyed.join(shared.select("bucket"), "bucket"), nodes, classes)
+                       .join(links, ["a", "b"], "left_anti"))
+    if not more.isEmpty():
+        classes = connected_components(similar.unionByName(_similar(more, texts, similarity)))
 
     copies = signed.select("id", "bag").join(nodes.select("bag", F.col("id").alias("node")), "bag")
     found = copies.join(classes, "node", "left").select("id", F.coalesce("component", "node").alias("class_id"))

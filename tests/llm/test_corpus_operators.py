@@ -187,15 +187,15 @@ def classes(nodes: list, links: list[tuple]) -> set[frozenset]:
     return {frozenset(g) for g in group.values()}
 
 
-@pytest.mark.parametrize("crowd", [1000, 6])
-def test_lines_within_two_edits_share_a_class(spark, crowd):
+@pytest.mark.parametrize(("few", "crowd"), [(1000, 1000), (2, 1000), (2, 6)])
+def test_lines_within_two_edits_share_a_class(spark, few, crowd):
     rng = random.Random(5)
     lines = sorted({edited(rng, base, rng.randrange(5)) for base in (prose(rng, 7), prose(rng, 9)) for _ in range(40)})
     docs = spark.createDataFrame([(i, "\n".join([*lines[i::6], lines[0], "", "ab"])) for i in range(6)] + [(9, None)],
                                  "doc_id long, text string")
     at = {(r.doc_id, k): line for r in docs.collect() for k, line in enumerate((r.text or "").split("\n"))}
     found = defaultdict(set)
-    for r in line_dedup.repeated_lines(docs, crowd=crowd).collect():
+    for r in line_dedup.repeated_lines(docs, few=few, crowd=crowd).collect():
         found[r.class_id].add(at[r.doc_id, r.line_no])
     links = [(a, b) for a, b in combinations(lines, 2) if distance(a, b) <= 2]
     assert {frozenset(g) for g in found.values()} == classes([*lines, "ab"], links)
@@ -214,6 +214,20 @@ def test_near_duplicates(docs, texts, no_docs):
     assert near_dedup.near_duplicate_classes(no_docs).count() == 0
 
 
+def test_members_of_different_classes_are_all_compared(spark):
+    # Made-up signatures: all alike in bucket 1 (two classes) and bucket 2 (one class), all different in bucket 3.
+    alike = np.arange(near_dedup.POSITIONS, dtype="<u2")
+    count = near_dedup.PART + 50
+    rows = [(i, alike.tobytes()) for i in range(count)] + [(1000 + i, (alike + 200 * i).tobytes()) for i in range(3)]
+    nodes = spark.createDataFrame(rows, "id long, signature binary")
+    members = spark.createDataFrame([(1, i) for i in range(count)] + [(2, i) for i in range(5)]
+                                    + [(3, 1000 + i) for i in range(3)], "bucket long, id long")
+    known = spark.createDataFrame([(i, 0) for i in range(count - 2)], "node long, component long")
+    found = {(r.a, r.b) for r in near_dedup.links_between_classes(members, nodes, known).collect()}
+    last, before = count - 1, count - 2
+    assert found == {(i, last) for i in range(last)} | {(i, before) for i in range(before)}
+
+
 def test_signatures_estimate_weighted_overlap():
     rng, errors = np.random.default_rng(1), []
     for _ in range(40):
