@@ -9,8 +9,8 @@ probability equal to their weighted Jaccard similarity.
 Documents that agree on a band of positions meet in a bucket.  There each is
 linked to the members most like it, the links are checked on the whole texts,
 and linked documents form a class.  Where members of one bucket are then still
-in different classes, all likely links between these classes are checked too,
-so no link is lost to the choice of the most similar members.
+in different classes, all members of these classes are compared on their whole
+texts, so no link is lost to the choice of the most similar members.
 """
 
 from __future__ import annotations
@@ -38,11 +38,14 @@ POSITIONS = BANDS * ROWS
 LIKELY = 0.65
 #: Members of a bucket compared with each other.  A larger bucket is cut into such parts, in each band another way.
 PART = 256
+#: Characters in each part where whole texts are compared.
+PART_TEXT = 4_000_000
 #: Members that one is linked to: all others in buckets of up to SMALL, else the most similar.
 SMALL, BEST = 8, 3
 
 SIGNATURES = pa.schema([("id", pa.int64()), ("bag", pa.binary()), ("signature", pa.binary())])
 LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+CHECKED = LINKS.append(pa.field("similar", pa.bool_()))
 
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -154,38 +157,61 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield to_batch(sorted(new), LINKS)
 
 
-def _across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Likely links between members of different classes in each pair of blocks of a bucket."""
-    for run in _runs(batches, 3):
-        ids, classes = np.array([row[3] for row in run]), np.array([row[4] for row in run])
-        rows = np.frombuffer(b"".join(row[5] for row in run), "<u2").reshape(len(run), -1)
-        for i in range(1, len(run)):
-            other = np.flatnonzero(classes[:i] != classes[i])
-            likely = ids[other[(rows[other] == rows[i]).mean(axis=1) >= LIKELY]]
-            if likely.size:
-                yield to_batch([(min(ids[i], j), max(ids[i], j)) for j in likely], LINKS)
+def class_links(classes: np.ndarray, bags: list[tuple[np.ndarray, np.ndarray]], similarity: float) -> set[tuple[int, int]]:
+    """Pairs of different classes that have members at least so similar; no bag is empty."""
+    starts = np.cumsum([0, *[len(shingles) for shingles, _ in bags]])
+    known, at = np.unique(np.concatenate([shingles for shingles, _ in bags]), return_inverse=True)
+    counts = np.concatenate([times for _, times in bags])
+    totals = np.add.reduceat(counts, starts[:-1])
+    found, mine = set(), np.zeros(len(known), np.int64)
+    for i in range(1, len(bags)):
+        own, before = slice(starts[i], starts[i + 1]), slice(0, starts[i])
+        mine[at[own]] = counts[own]
+        shared = np.add.reduceat(np.minimum(mine[at[before]], counts[before]), starts[:i])
+        mine[at[own]] = 0
+        alike = shared >= similarity * (totals[:i] + totals[i] - shared)
+        found |= {(int(classes[i]), int(c)) for c in np.unique(classes[:i][alike & (classes[:i] != classes[i])])}
+    return found
+
+
+def _across(similarity: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _runs(batches, 3):
+            bags = [(row[3], shingle_bag(row[4])) for row in rows]
+            bags = [(c, bag) for c, bag in bags if len(bag[0])]
+            if len({c for c, _ in bags}) > 1:
+                found = class_links(np.array([c for c, _ in bags]), [bag for _, bag in bags], similarity)
+                if found:
+                    yield to_batch(sorted(found), LINKS)
+    return run
 
 
-def links_between_classes(members: DataFrame, nodes: DataFrame, classes: DataFrame) -> DataFrame:
-    """Likely links between members of one bucket that are in different classes.
+def links_between_classes(tried: DataFrame, own: DataFrame, texts: DataFrame,
+                          similarity: float = SIMILARITY) -> DataFrame | None:
+    """Links between classes that were ``tried`` in vain for some of their members; None if there are none.
 
-    ``members`` lists the ``id`` of each member of a ``bucket``, ``nodes`` the
-    ``signature`` of each id, and ``classes`` the ``component`` of each
-    ``node`` that has links.  A bucket is cut into blocks of ``PART`` members,
-    and every two blocks are compared in a group of their own.
+    ``own`` has the ``class`` of each ``id``; a class is named by one of its
+    members.  Classes joined by such trials form a family.  All its members are
+    compared on their whole texts: a family is cut into blocks, and every two
+    blocks are compared in a group of their own, which returns pairs of classes
+    only.
     """
-    placed = members.join(classes.withColumnRenamed("node", "id"), "id", "left") \
-        .select("bucket", "id", F.coalesce("component", "id").alias("class"))
-    # A bucket holds different classes if its smallest and its largest one differ.
-    torn = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high")) \
-        .where("low < high").select("bucket", F.ceil(F.col("n") / PART).cast("int").alias("blocks"))
-    return placed.join(torn, "bucket").withColumn("block", F.pmod(F.xxhash64("id", "bucket"), "blocks").cast("int")) \
-        .join(nodes.select("id", "signature"), "id") \
+    failed = tried.join(own.select(F.col("id").alias("a"), F.col("class").alias("one")), "a") \
+        .join(own.select(F.col("id").alias("b"), F.col("class").alias("two")), "b") \
+        .where("one <> two").select(F.col("one").alias("a"), F.col("two").alias("b")).distinct()
+    failed = cut_lineage(failed)
+    if failed.isEmpty():
+        return None
+    families = connected_components(failed).select(F.col("node").alias("class"), F.col("component").alias("family"))
+    members = cut_lineage(own.join(families, "class"))
+    placed = only_documents(texts, members, "id").dropDuplicates(["id"]).join(members, "id")
+    sizes = placed.groupBy("family").agg(F.greatest(F.ceil(F.count("*") / PART), F.ceil(F.sum(F.length("text")) / PART_TEXT))
+                                         .cast("int").alias("blocks"))
+    return placed.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .select("bucket", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"),
-                "id", "class", "signature") \
-        .repartition("bucket", "one", "two").sortWithinPartitions("bucket", "one", "two") \
-        .mapInArrow(_across, "a long, b long").distinct()
+        .select("family", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "class", "text") \
+        .repartition("family", "one", "two").sortWithinPartitions("family", "one", "two") \
+        .mapInArrow(_across(similarity), "a long, b long").distinct()
 
 
 def _checked(similarity: float):
@@ -197,21 +223,21 @@ def _checked(similarity: float):
             for key, partner, text in zip(*columns):
                 if key != a:
                     a, bag = key, shingle_bag(text)
-                elif partner != key and overlap(bag, shingle_bag(text)) >= similarity:
-                    kept.append((key, partner))
+                elif partner != key:
+                    kept.append((key, partner, overlap(bag, shingle_bag(text)) >= similarity))
             if kept:
-                yield to_batch(kept, LINKS)
+                yield to_batch(kept, CHECKED)
     return run
 
 
-def _similar(links: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The ``links`` whose whole texts are at least so similar."""
+def _check(links: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The ``links`` and whether their whole texts are at least so ``similar``."""
     involved = links.select(F.explode(F.array("a", "b")).alias("id"))
     linked_texts = only_documents(texts, involved, "id").dropDuplicates(["id"])
     # Each document's text comes first, then those that it is compared with.
     pairs = links.unionByName(links.select("a", F.col("a").alias("b")).distinct())
     return cut_lineage(pairs.join(linked_texts, pairs.b == linked_texts.id).select("a", "b", "text")
-                       .repartition("a").sortWithinPartitions("a", "b").mapInArrow(_checked(similarity), "a long, b long"))
+                       .repartition("a").sortWithinPartitions("a", "b").mapInArrow(_checked(similarity), "a long, b long, similar boolean"))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id",
@@ -240,12 +266,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, id_c
     links = cut_lineage(members.repartition("bucket", "part").sortWithinPartitions("bucket", "part", "id")
                         .mapInArrow(_linked, "a long, b long").distinct())
 
-    similar = _similar(links, texts, similarity)
+    checked = _check(links, texts, similarity)
+    similar = checked.where("similar").select("a", "b")
     classes = connected_components(similar)
-    more = cut_lineage(links_between_classes(keyed.join(shared.select("bucket"), "bucket"), nodes, classes)
-                       .join(links, ["a", "b"], "left_anti"))
-    if not more.isEmpty():
-        classes = connected_components(similar.unionByName(_similar(more, texts, similarity)))
+    own = cut_lineage(nodes.select("id").join(classes.withColumnRenamed("node", "id"), "id", "left")
+                      .select("id", F.coalesce("component", "id").alias("class")))
+    # Parts of a large bucket never met in it, so its classes count as tried with one of them.
+    large = keyed.join(shared.where(F.col("members") > PART).select("bucket"), "bucket").join(own, "id")
+    held = large.select("bucket", "class").distinct()
+    apart = held.join(held.groupBy("bucket").agg(F.min("class").alias("a")), "bucket").select("a", F.col("class").alias("b"))
+    more = links_between_classes(checked.where("NOT similar").select("a", "b").unionByName(apart), own, texts, similarity)
+    if more is not None:
+        classes = connected_components(similar.unionByName(more))
 
     copies = signed.select("id", "bag").join(nodes.select("bag", F.col("id").alias("node")), "bag")
     found = copies.join(classes, "node", "left").select("id", F.coalesce("component", "node").alias("class_id"))

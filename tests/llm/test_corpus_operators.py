@@ -214,18 +214,22 @@ def test_near_duplicates(docs, texts, no_docs):
     assert near_dedup.near_duplicate_classes(no_docs).count() == 0
 
 
-def test_members_of_different_classes_are_all_compared(spark):
-    # Made-up signatures: all alike in bucket 1 (two classes) and bucket 2 (one class), all different in bucket 3.
-    alike = np.arange(near_dedup.POSITIONS, dtype="<u2")
-    count = near_dedup.PART + 50
-    rows = [(i, alike.tobytes()) for i in range(count)] + [(1000 + i, (alike + 200 * i).tobytes()) for i in range(3)]
-    nodes = spark.createDataFrame(rows, "id long, signature binary")
-    members = spark.createDataFrame([(1, i) for i in range(count)] + [(2, i) for i in range(5)]
-                                    + [(3, 1000 + i) for i in range(3)], "bucket long, id long")
-    known = spark.createDataFrame([(i, 0) for i in range(count - 2)], "node long, component long")
-    found = {(r.a, r.b) for r in near_dedup.links_between_classes(members, nodes, known).collect()}
-    last, before = count - 1, count - 2
-    assert found == {(i, last) for i in range(last)} | {(i, before) for i in range(before)}
+def test_members_of_classes_tried_in_vain_are_all_compared(spark):
+    # Made-up texts: each differs from the next in two words of sixty, so only near ones are similar enough.
+    words = [f"w{i}" for i in range(60)]
+    texts = [(i, " ".join(f"x{k}" if k < 2 * i else w for k, w in enumerate(words))) for i in range(8)]
+    bags = [near_dedup.shingle_bag(t) for _, t in texts]
+    wanted = {(i, j) for i in range(8) for j in range(i) if near_dedup.overlap(bags[i], bags[j]) >= 0.8}
+    assert wanted and len(wanted) < 28
+    assert near_dedup.class_links(np.arange(8), bags, 0.8) == wanted
+
+    table = spark.createDataFrame([*texts, (9, "alone")], "id long, text string")
+    own = spark.createDataFrame([(i, 0 if i == 1 else i) for i, _ in [*texts, (9, "")]], "id long, class long")
+    tried = spark.createDataFrame([(0, i) for i in range(8)], "a long, b long")
+    found = near_dedup.links_between_classes(tried, own, table)
+    merged = {(max(i, 0 if j == 1 else j), min(i, 0 if j == 1 else j)) for i, j in wanted if i > 1}
+    assert {(max(r), min(r)) for r in found.collect()} == merged
+    assert near_dedup.links_between_classes(tried.where("b < 2"), own, table) is None
 
 
 def test_signatures_estimate_weighted_overlap():
