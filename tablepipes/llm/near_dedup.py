@@ -38,8 +38,8 @@ POSITIONS = BANDS * ROWS
 LIKELY = 0.65
 #: Members of a bucket compared with each other.  A larger bucket is cut into such parts, in each band another way.
 PART = 256
-#: Characters in each part where whole texts are compared.
-PART_TEXT = 4_000_000
+#: Most members and characters of a part where whole texts are compared.
+TEXTS, CHARACTERS = 1024, 4_000_000
 #: Members that one is linked to: all others in buckets of up to SMALL, else the most similar.
 SMALL, BEST = 8, 3
 
@@ -205,7 +205,7 @@ def links_between_classes(tried: DataFrame, own: DataFrame, texts: DataFrame,
     families = connected_components(failed).select(F.col("node").alias("class"), F.col("component").alias("family"))
     members = cut_lineage(own.join(families, "class"))
     placed = only_documents(texts, members, "id").dropDuplicates(["id"]).join(members, "id")
-    sizes = placed.groupBy("family").agg(F.greatest(F.ceil(F.count("*") / PART), F.ceil(F.sum(F.length("text")) / PART_TEXT))
+    sizes = placed.groupBy("family").agg(F.greatest(F.ceil(F.count("*") / TEXTS), F.ceil(F.sum(F.length("text")) / CHARACTERS))
                                          .cast("int").alias("blocks"))
     return placed.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
