@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 from tablepipes.functions.columns import parse_flag
 from tablepipes.operators.dedupe import keep_first
 from tablepipes.session import cut_lineage, scratch_path
-from tablepipes.sinks.writers import overwrite_partitions, write_csv, write_lakehouse_table, write_parquet
+from tablepipes.sinks.writers import (
+    JdbcTarget,
+    overwrite_partitions,
+    read_table_at,
+    stored_table,
+    write_csv,
+    write_lakehouse_table,
+    write_parquet,
+)
 from tablepipes.sources.claim_mail import (
     is_claim_attachment,
     parse_csv_attachments,
@@ -257,29 +265,52 @@ def claim_field_quarantine(spark: SparkSession, folder: str, quarantine_path: st
     return spark.read.parquet(path)
 
 
-def ingest_claims(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
-                  lookback_days: int = 200) -> DataFrame:
+def _ingested(spark: SparkSession, folder: str, as_of: dt.date, lookback_days: int = 200) -> DataFrame:
     return ingest_batch(select_attachments(_mails(spark, folder), as_of, lookback_days), as_of)
 
 
-def enrich_claims(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return enrich(ingest_claims(spark, folder, as_of), read_table(spark, folder, "policies"))
+def _enriched(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+              policies: JdbcTarget | str | None = None) -> DataFrame:
+    dimension = read_table(spark, folder, "policies") if policies is None else read_table_at(spark, policies)
+    return enrich(_ingested(spark, folder, as_of), dimension)
+
+
+def ingest_claims(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                  lookback_days: int = 200, history_path: str | None = None) -> DataFrame:
+    """Add the batch of day ``as_of`` to the claims history and return it from there.
+
+    Another run for the same day replaces that day's batch; other days stay.
+    """
+    path = history_path or scratch_path(spark, "claims_history")
+    overwrite_partitions(_ingested(spark, folder, as_of, lookback_days), path, ["date_loaded"])
+    return read_history(spark, path).filter(F.col("date_loaded") == F.lit(as_of))
+
+
+def enrich_claims(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
+                  policies: JdbcTarget | str | None = None,
+                  table: JdbcTarget | str = "enriched_claims") -> DataFrame:
+    """Claims with the values of their policies, kept as a table.
+
+    ``policies`` names the database or catalog table of the policies; by
+    default they are read from ``folder``.
+    """
+    return stored_table(_enriched(spark, folder, as_of, policies), table)
 
 
 def claims_open(spark: SparkSession, folder: str) -> DataFrame:
-    return open_claims(enrich_claims(spark, folder))
+    return open_claims(_enriched(spark, folder))
 
 
 def claims_last_90_days(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return recent_claims(enrich_claims(spark, folder, as_of), as_of)
+    return recent_claims(_enriched(spark, folder, as_of), as_of)
 
 
 def claims_paid_over_10000(spark: SparkSession, folder: str) -> DataFrame:
-    return high_paid_claims(enrich_claims(spark, folder))
+    return high_paid_claims(_enriched(spark, folder))
 
 
 def claims_by_broker(spark: SparkSession, folder: str) -> DataFrame:
-    return broker_summary(enrich_claims(spark, folder))
+    return broker_summary(_enriched(spark, folder))
 
 
 def claims_history_append(spark: SparkSession, folder: str, history_path: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablepipes.functions.columns import duration_text, micros_since_epoch, utc_instant, whole_seconds
 from tablepipes.operators.sessions import sessionize
 from tablepipes.session import scratch_path
-from tablepipes.sinks.writers import JdbcTarget, read_table_at, replace_table
+from tablepipes.sinks.writers import JdbcTarget, read_table_at, replace_table, stored_table
 from tablepipes.sources.log_files import (
     host_of,
     lines_modified_after,
@@ -293,42 +293,55 @@ def parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return parse_log_lines(_lines(spark, folder))
 
 
-def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return quarantine_lines(_lines(spark, folder))
+def _timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return normalize_lines(_lines(spark, folder))
 
 
-def event_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize_lines(_lines(spark, folder))
+def _sessionized(spark: SparkSession, folder: str) -> DataFrame:
+    return sessionize_timeline(_timeline(spark, folder))
+
+
+def quarantined_lines(spark: SparkSession, folder: str,
+                      table: JdbcTarget | str = "quarantined_log_lines") -> DataFrame:
+    """Lines that do not match their stream's format, kept in a table of their own."""
+    return stored_table(quarantine_lines(_lines(spark, folder)), table)
+
+
+def event_timeline(spark: SparkSession, folder: str, table: JdbcTarget | str = "event_timeline") -> DataFrame:
+    """The events of all streams in one timeline table."""
+    return stored_table(_timeline(spark, folder), table)
 
 
-def sessionized_events(spark: SparkSession, folder: str) -> DataFrame:
-    return sessionize_timeline(event_timeline(spark, folder))
+def sessionized_events(spark: SparkSession, folder: str,
+                       table: JdbcTarget | str = "sessionized_timeline") -> DataFrame:
+    """The timeline split into sessions, kept as a table."""
+    return stored_table(_sessionized(spark, folder), table)
 
 
 def session_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return summarize_sessions(sessionized_events(spark, folder))
+    return summarize_sessions(_sessionized(spark, folder))
 
 
 def cart_abandonment(spark: SparkSession, folder: str) -> DataFrame:
-    return abandoned_carts(sessionized_events(spark, folder))
+    return abandoned_carts(_sessionized(spark, folder))
 
 
 def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
-    timeline = event_timeline(spark, folder)
+    timeline = _timeline(spark, folder)
     seq_only = sessionize(timeline, tiebreak_cols=("log_file", "line_no"), number_globally=False)
     return user_profiles(seq_only)
 
 
 def daily_activity_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_funnel(event_timeline(spark, folder))
+    return daily_funnel(_timeline(spark, folder))
 
 
 def approx_daily_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
-    return approx_daily_users(event_timeline(spark, folder))
+    return approx_daily_users(_timeline(spark, folder))
 
 
 def approx_session_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    timeline = event_timeline(spark, folder)
+    timeline = _timeline(spark, folder)
     seq = sessionize(timeline, tiebreak_cols=("log_file", "line_no"), number_globally=False)
     return session_length_quantiles(seq)
 
@@ -363,5 +376,5 @@ def session_warehouse_export(spark: SparkSession, folder: str, root: str | None
 
 def session_funnel_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Daily session funnel: browsing, cart and purchase sessions and the cart-to-purchase share."""
-    timeline = event_timeline(spark, folder)
+    timeline = _timeline(spark, folder)
     return session_funnel(sessionize(timeline, tiebreak_cols=("log_file", "line_no"), number_globally=False))

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tablepipes.functions.columns import any_differs, ntz_literal
 from tablepipes.session import scratch_path
-from tablepipes.sinks.writers import write_parquet
+from tablepipes.sinks.writers import JdbcTarget, register_external_table, replace_table, write_parquet
 from tablepipes.sources.snapshots import select_snapshot
-from tablepipes.tables import read_table
+from tablepipes.tables import read_or_empty, read_table
 
 KEY = "SEQ"
 PAYLOAD = ["FIRST", "LAST", "AGE", "STATE", "ZIP"]
@@ -152,8 +152,35 @@ def _snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "customer_snapshots")
 
 
-def customer_cdc_log(spark: SparkSession, folder: str) -> DataFrame:
-    return change_log(_snapshots(spark, folder))
+def extend_change_log(snapshots: DataFrame, log_path: str) -> None:
+    """Append the steps after the last logged change to the log at ``log_path`` (all steps on the first run)."""
+    last = read_or_empty(snapshots.sparkSession, log_path, CDC_SCHEMA).agg(F.max("DATA_CHANGE_DATETIME")).first()[0]
+    if last is None:
+        new = change_log(snapshots)
+    else:
+        # The last logged snapshot is read again, to compare the next one with it.
+        base = snapshots.filter(F.col("taken_at") <= ntz_literal(last)).agg(F.max("snapshot_no")).first()[0] or 0
+        new = change_log(snapshots.filter(F.col("snapshot_no") >= base)) \
+            .filter(F.col("DATA_CHANGE_DATETIME") > ntz_literal(last))
+    write_parquet(new, log_path, mode="append")
+
+
+def customer_cdc_log(spark: SparkSession, folder: str, root: str | None = None,
+                     table: JdbcTarget | str = "customer_changes",
+                     files_table: str = "customer_change_files") -> DataFrame:
+    """Extend the change log under ``root`` with new snapshots and publish it.
+
+    The log is published as catalog table ``files_table`` over its Parquet
+    files and copied to ``table``, which may be in a database.
+    """
+    root = root or scratch_path(spark, "customer_cdc")
+    log_path = f"{root}/log"
+    extend_change_log(_snapshots(spark, folder), log_path)
+    register_external_table(spark, files_table, log_path)
+    log = read_or_empty(spark, log_path, CDC_SCHEMA)
+    replace_table(log.orderBy(F.col("DATA_CHANGE_DATETIME").desc()), table,
+                  f"{root}/table" if isinstance(table, str) else None)
+    return log
 
 
 def snapshot_diff(spark: SparkSession, folder: str, old_no: int = 2, new_no: int = 3) -> DataFrame:

@@ -17,7 +17,9 @@ from tablepipes.functions.columns import round_sig_figs, whole_minutes
 from tablepipes.session import scratch_path
 from tablepipes.sinks.writers import (
     EXPORT_TIMESTAMP,
+    JdbcTarget,
     register_external_table,
+    stored_table,
     timestamped_path,
     write_csv,
     write_parquet,
@@ -225,8 +227,9 @@ def weather_fetch_failures(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_failures(responses, weather_daily_rows(responses))
 
 
-def normalize_weather(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize_weather_rows(weather_rows(spark, folder))
+def normalize_weather(spark: SparkSession, folder: str, table: JdbcTarget | str = "daily_weather") -> DataFrame:
+    """One row of weather per day, kept as a table."""
+    return stored_table(normalize_weather_rows(weather_rows(spark, folder)), table)
 
 
 def daily_metrics_with_weather(spark: SparkSession, folder: str, export_root: str | None = None) -> DataFrame:
@@ -235,7 +238,7 @@ def daily_metrics_with_weather(spark: SparkSession, folder: str, export_root: st
     Returns the exported rows as read back from the Parquet export.
     """
     root = export_root or scratch_path(spark, "daily_metrics_with_weather")
-    result = metrics_with_weather(daily_trip_metrics(spark, folder), normalize_weather(spark, folder))
+    result = metrics_with_weather(daily_trip_metrics(spark, folder), normalize_weather_rows(weather_rows(spark, folder)))
     parquet_path = f"{root}/parquet"
     export_metrics_with_weather(result, f"{root}/csv/taxi_metrics_with_weather_{EXPORT_TIMESTAMP}",
                                 parquet_path, "taxi_metrics_with_weather")

@@ -15,6 +15,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablepipes.session import scratch_path
+
 EXPORT_TIMESTAMP = "$EXPORT_TIMESTAMP"
 
 
@@ -153,6 +155,19 @@ def read_table_at(spark: SparkSession, source: JdbcTarget | str) -> DataFrame:
     return spark.table(source)
 
 
+def stored_table(df: DataFrame, destination: JdbcTarget | str, path: str | None = None) -> DataFrame:
+    """Replace a table with ``df`` and read it back.
+
+    The files of a catalog table go to ``path``, by default a new folder of
+    the shared scratch space.
+    """
+    spark = df.sparkSession
+    if isinstance(destination, str) and path is None:
+        path = scratch_path(spark, destination)
+    replace_table(df, destination, path)
+    return read_table_at(spark, destination)
+
+
 def write_many(frames: Sequence[DataFrame], writers: Sequence) -> None:
     """Send the i-th frame to the i-th writer (a function of one DataFrame); counts must match."""
     if len(frames) != len(writers):
