@@ -6,11 +6,15 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import pairwise
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: Words remembered by one Python worker before it starts afresh; about 200 bytes each.
 REMEMBERED_WORDS = 400_000
+#: New words tokenised as one text, which takes little more than half the time.
+TOGETHER = 50
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -35,16 +39,44 @@ class WordTokenizer:
             != len(self.tokenizer.encode("a  b", add_special_tokens=False).ids)
         # A space before other white space, or characters that Python alone takes for white space.
         self.whole = re.compile(r" \s" if self.keeps_spaces else "[\x1c-\x1f]")
+        # The ids with which a word begins, or else those with which a run of letters ends.
+        vocabulary = self.tokenizer.get_vocab()
+        self.marks = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.marks[[i for token, i in vocabulary.items()
+                    if (token.startswith("\u0120") if self.keeps_spaces else token.endswith("</w>"))]] = True
         self.starts: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
-    def _learn(self, known: dict[str, bytes], lists: list[list[str]], before: str) -> None:
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        new = list(set().union(*lists).difference(known))
-        found = self.tokenizer.encode_batch_fast([before + word for word in new] if before else new,
-                                                 add_special_tokens=False)
-        known.update(zip(new, [array("I", e.ids).tobytes() for e in found]))
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _alone(self, texts: list[str]) -> list[bytes]:
+        return [array("I", ids).tobytes() for ids in self._ids(texts)]
+
+    def _learn_starts(self, starts: list[str]) -> None:
+        if len(self.starts) > REMEMBERED_WORDS:
+            self.starts.clear()
+        new = list(set(starts).difference(self.starts))
+        self.starts.update(zip(new, self._alone(new)))
+
+    def _learn_words(self, lists: list[list[str]]) -> None:
+        if len(self.words) > REMEMBERED_WORDS:
+            self.words.clear()
+        before = " " if self.keeps_spaces else ""
+        joined, alone = [], []
+        for word in set().union(*lists).difference(self.words):
+            (joined if (word if self.keeps_spaces else word.isalpha()) else alone).append(word)
+        groups = [joined[i: i + TOGETHER] for i in range(0, len(joined), TOGETHER)]
+        for group, ids in zip(groups, self._ids([before + " ".join(group) for group in groups])):
+            ids = np.array(ids, "<u4")
+            bounds = 4 * np.flatnonzero(self.marks[ids])
+            if len(bounds) != len(group):  # a letter that the tokenizer takes apart
+                alone += group
+                continue
+            bounds = [*bounds.tolist(), 4 * len(ids)] if self.keeps_spaces else [0, *(bounds + 4).tolist()]
+            data = ids.tobytes()
+            self.words.update(zip(group, [data[a:b] for a, b in pairwise(bounds)]))
+        self.words.update(zip(alone, self._alone([before + word for word in alone])))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null counts as empty."""
@@ -59,8 +91,8 @@ class WordTokenizer:
                 start, rest = "", text.split()
             starts.append(start)
             words.append(rest)
-        self._learn(self.starts, [starts], "")
-        self._learn(self.words, words, " " if self.keeps_spaces else "")
+        self._learn_starts(starts)
+        self._learn_words(words)
         ids_of = self.words.__getitem__
         return [self.starts[start] + b"".join(map(ids_of, rest)) for start, rest in zip(starts, words)]
 
