@@ -12,7 +12,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words remembered by one Python worker before it starts afresh; about 200 bytes each.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 #: New words tokenised as one text, which takes little more than half the time.
 TOGETHER = 50
 
