@@ -90,6 +90,11 @@ def ntz_literal(value) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def calendar_date(text: Column) -> Column:
+    """Text written ``YYYY-MM-DD`` as a date; null for other text and for days that do not exist."""
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), text.try_cast("date"))
+
+
 def any_differs(left: list[Column], right: list[Column]) -> Column:
     """True when any pair differs, null-safely (null vs value differs, null vs null does not)."""
     return reduce(lambda a, b: a | b, [~l.eqNullSafe(r) for l, r in zip(left, right)])

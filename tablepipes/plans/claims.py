@@ -73,7 +73,7 @@ def conform_rows(parsed: DataFrame, keep: tuple[str, ...] = ("mail_id", "attachm
     return parsed.select(*[_typed(record.getItem(c), t).alias(c) for c, t in CLAIM_SCHEMA], *keep)
 
 
-def field_rejections(parsed: DataFrame) -> DataFrame:
+def field_rejections(parsed: DataFrame, keep: tuple[str, ...] = ("mail_id", "attachment_name", "row_no")) -> DataFrame:
     """Non-empty fields of typed columns whose text does not read as the target type."""
     record = F.col("record")
     cells = F.array(*[
@@ -81,8 +81,7 @@ def field_rejections(parsed: DataFrame) -> DataFrame:
                  (F.map_contains_key(record, c) & (record.getItem(c) != "")
                   & _typed(record.getItem(c), t).isNull()).alias("_rejected"))
         for c, t in CLAIM_SCHEMA if t != "string"])
-    return parsed.select("mail_id", "attachment_name", "row_no", F.inline(cells)) \
-        .filter("_rejected").select("mail_id", "attachment_name", "row_no", "column_name", "raw_value")
+    return parsed.select(*keep, F.inline(cells)).filter("_rejected").drop("_rejected")
 
 
 def ingest_batch(attachments: DataFrame, loaded_on: dt.date | Column) -> DataFrame:

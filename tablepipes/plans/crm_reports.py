@@ -9,7 +9,7 @@ single aggregation gives both sides without a null-safe join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablepipes.session import scratch_path
@@ -85,6 +85,29 @@ def status_transitions(reports: DataFrame) -> DataFrame:
         .agg(F.count_distinct("ID").alias("leads"))
 
 
+def time_in_status(reports: DataFrame) -> DataFrame:
+    """Per lead of the latest snapshot: since when, and for how many snapshots, it has had its status.
+
+    The run ends at the first earlier snapshot that lacks the lead or shows
+    another status; null equals null.  A lead has one row per snapshot, so
+    the windows by lead stay small, as does the one that numbers snapshots.
+    """
+    newest_first = Window.orderBy(F.desc("snapshot_no"))
+    snapshots = reports.groupBy("snapshot_no").agg(F.max("taken_at").alias("_taken")) \
+        .select("snapshot_no", F.row_number().over(newest_first).alias("_age"), F.max("_taken").over(newest_first).alias("_latest"))
+    lead = Window.partitionBy("ID").orderBy("_age")
+    changed = ~F.col("STATUS").eqNullSafe(F.first("STATUS").over(lead))
+    run = reports.join(F.broadcast(snapshots), "snapshot_no") \
+        .withColumns({"_changed": changed, "_row": F.row_number().over(lead)}) \
+        .withColumn("_over", F.max("_changed").over(lead)) \
+        .filter((F.col("_age") == F.col("_row")) & ~F.col("_over"))
+    now = F.struct("COMPANY", "LEAD_SOURCE", "STATUS")
+    return run.groupBy("ID").agg(F.min_by(now, "_age").alias("_now"), F.min_by("taken_at", -F.col("_age")).alias("status_since"),
+                                 F.count(F.lit(1)).alias("snapshots_in_status"), F.max("_latest").alias("_latest")) \
+        .select("ID", "_now.*", "status_since", "snapshots_in_status",
+                F.timestamp_diff("DAY", F.col("status_since"), F.col("_latest")).alias("days_in_status"))
+
+
 # ------------------------------------------------------------------ job functions
 
 def lead_status_count_delta(spark: SparkSession, folder: str, snap: int | None = None,
@@ -106,3 +129,8 @@ def status_counts_by_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def lead_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return status_transitions(read_reports(spark, folder))
+
+
+def lead_status_aging(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each lead of the latest report has been in its current status."""
+    return time_in_status(read_reports(spark, folder))

@@ -37,3 +37,20 @@ SELECT b.snapshot_no, a.STATUS AS from_status, b.STATUS AS to_status, count(DIST
 FROM report_snapshots a JOIN report_snapshots b ON b.ID = a.ID AND b.snapshot_no = a.snapshot_no + 1
 WHERE a.STATUS IS DISTINCT FROM b.STATUS
 GROUP BY ALL"""
+
+LEAD_STATUS_AGING = """
+WITH RECURSIVE snaps AS (
+  SELECT snapshot_no, max(taken_at) AS taken_at, row_number() OVER (ORDER BY snapshot_no DESC) AS age
+  FROM report_snapshots GROUP BY snapshot_no
+),
+runs AS (
+  SELECT r.ID, r.COMPANY, r.LEAD_SOURCE, r.STATUS, s.taken_at AS status_since, s.age
+  FROM report_snapshots r JOIN snaps s USING (snapshot_no) WHERE s.age = 1
+  UNION ALL
+  SELECT runs.ID, runs.COMPANY, runs.LEAD_SOURCE, runs.STATUS, s.taken_at, s.age
+  FROM runs JOIN snaps s ON s.age = runs.age + 1 JOIN report_snapshots r ON r.snapshot_no = s.snapshot_no
+    AND r.ID = runs.ID AND r.STATUS IS NOT DISTINCT FROM runs.STATUS
+)
+SELECT ID, COMPANY, LEAD_SOURCE, STATUS, min(status_since) AS status_since, count(*) AS snapshots_in_status,
+  date_sub('day', min(status_since), (SELECT max(taken_at) FROM snaps WHERE age = 1)) AS days_in_status
+FROM runs GROUP BY ID, COMPANY, LEAD_SOURCE, STATUS"""

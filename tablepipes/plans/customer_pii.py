@@ -9,10 +9,10 @@ its rows into one partial row) turned into one row per column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablepipes.functions.columns import mask_characters
+from tablepipes.functions.columns import calendar_date, mask_characters
 from tablepipes.session import scratch_path
 from tablepipes.sinks.writers import (
     JdbcTarget,
@@ -20,6 +20,7 @@ from tablepipes.sinks.writers import (
     read_table_at,
     register_external_table,
     replace_table,
+    stored_table,
     write_parquet,
 )
 
@@ -67,6 +68,18 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return df.agg(*aggs).select(F.inline(F.array(*entries)))
 
 
+def clean_records(customers: DataFrame) -> DataFrame:
+    """Text with LF line ends and no outer white space (null if nothing is left), typed dates, repeated rows once."""
+    def tidy(name: str) -> Column:
+        return F.nullif(F.btrim(F.regexp_replace(F.col(name), r"\r\n?", "\n"), F.lit(" \t\n")), F.lit(""))
+
+    tidied = customers.select(*[tidy(c).alias(c) if t == "string" else F.col(c) for c, t in CUSTOMER_SCHEMA])
+    parts = F.regexp_replace("date_of_birth", r"^(\d{2})/(\d{2})/(\d{4})\z", "$3-$1-$2")
+    born = F.when(F.col("date_of_birth").contains("/"), parts)
+    return tidied.withColumns({"date_of_birth": calendar_date(born), "signup_date": calendar_date(F.col("signup_date"))}) \
+        .distinct()
+
+
 # ------------------------------------------------------------------ job functions
 
 def load_customer_records(spark: SparkSession, folder: str, destination: JdbcTarget | str | None = None) -> DataFrame:
@@ -98,3 +111,8 @@ def mask_customer_pii(spark: SparkSession, folder: str, database: JdbcTarget | s
 
 def customer_pii_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile_columns(read_customers(spark, folder))
+
+
+def clean_customer_records(spark: SparkSession, folder: str, table: JdbcTarget | str = "customers_clean") -> DataFrame:
+    """The customer table with tidy text, typed dates and no repeated rows, kept as a table."""
+    return stored_table(clean_records(read_customers(spark, folder)), table)

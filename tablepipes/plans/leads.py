@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablepipes.operators.dedupe import keep_first
 from tablepipes.session import scratch_path
 from tablepipes.sinks.writers import (
     JdbcTarget,
@@ -52,6 +53,13 @@ def email_key(email: Column) -> Column:
     return F.lower(F.regexp_replace(email, r"^\s+|\s+$", ""))
 
 
+def one_lead_per_email(leads: DataFrame) -> DataFrame:
+    """The lead with the largest deal value of each normalized e-mail; ties go to the first row by the other columns."""
+    others = [c for c in leads.columns if c != "DEAL_VALUE"]
+    keyed = leads.withColumns({"_key": email_key(F.col("EMAIL")), "_smaller_deal": -F.col("DEAL_VALUE").cast("long")})
+    return keep_first(keyed, ["_key"], ["_smaller_deal", *others]).select(*leads.columns)
+
+
 def group_by_email(leads: DataFrame) -> DataFrame:
     """Per normalized e-mail: rows, distinct full rows, largest deal value.
 
@@ -88,12 +96,20 @@ def booth_export(visitors: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ job functions
 
+def _exported_contacts(leads: DataFrame, path: str) -> DataFrame:
+    write_jsonl(contacts(leads), path)
+    schema = ", ".join(f"{c} string" for c in CONTACT_COLUMNS)
+    return leads.sparkSession.read.schema(schema).json(path).select(*CONTACT_COLUMNS)
+
+
 def export_leads_jsonl(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Write the contact columns as JSON Lines at ``path`` (replacing it) and return what was written."""
-    out = path or scratch_path(spark, "leads_jsonl")
-    write_jsonl(contacts(read_leads(spark, folder)), out)
-    schema = ", ".join(f"{c} string" for c in CONTACT_COLUMNS)
-    return spark.read.schema(schema).json(out).select(*CONTACT_COLUMNS)
+    return _exported_contacts(read_leads(spark, folder), path or scratch_path(spark, "leads_jsonl"))
+
+
+def lead_dedupe_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write the contacts of one lead per e-mail address as JSON Lines at ``path`` (replacing it) and return them."""
+    return _exported_contacts(one_lead_per_email(read_leads(spark, folder)), path or scratch_path(spark, "unique_leads"))
 
 
 def export_leads_catalog(spark: SparkSession, folder: str, location: str | None = None,

@@ -28,3 +28,8 @@ LIMIT 10"""
 
 EXPORT_BOOTH_VISITORS = """
 SELECT submitted_at, full_name, email, company, job_title, wants_demo FROM booth_visitors"""
+
+LEAD_DEDUPE_EXPORT = """
+SELECT FIRST_NAME, LAST_NAME, COMPANY_NAME, EMAIL, WEB FROM leads
+QUALIFY row_number() OVER (PARTITION BY lower(trim(EMAIL, ' \t\r\n')) ORDER BY DEAL_VALUE DESC, FIRST_NAME, LAST_NAME,
+  COMPANY_NAME, ADDRESS, CITY, COUNTY, POSTAL, PHONE1, PHONE2, EMAIL, WEB) = 1"""

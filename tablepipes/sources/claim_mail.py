@@ -49,6 +49,16 @@ def _fields(line: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1), _unquote)
 
 
+def attachment_lines(content: Column) -> Column:
+    """The lines of an attachment, its header first; a final line end makes no line."""
+    return F.split(F.regexp_replace(content, r"\r?\n\z", ""), r"\r?\n", -1)
+
+
+def header_names(content: Column) -> Column:
+    """The column names in the first line of an attachment."""
+    return _fields(attachment_lines(content)[0])
+
+
 def parse_csv_attachments(attachments: DataFrame, keep: tuple[str, ...] = ("mail_id", "attachment_name")) -> DataFrame:
     """One row per data line: ``keep`` columns, ``row_no`` (1 = first line after the header), ``record``.
 
@@ -57,9 +67,8 @@ def parse_csv_attachments(attachments: DataFrame, keep: tuple[str, ...] = ("mail
     quotes, quotes are removed and doubled quotes inside become one.  An
     empty field maps to the empty string.
     """
-    lines = F.split(F.regexp_replace(F.col("content"), r"\r?\n\z", ""), r"\r?\n", -1)
     staged = attachments.filter(F.col("content").isNotNull()) \
-        .select(*keep, lines.alias("_lines")) \
+        .select(*keep, attachment_lines(F.col("content")).alias("_lines")) \
         .select(*keep, _fields(F.col("_lines")[0]).alias("_header"),
                 F.posexplode(F.slice("_lines", 2, F.size("_lines") - 1)).alias("_pos", "_line"))
     spread = staged.repartition(*keep, "_pos")

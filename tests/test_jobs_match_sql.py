@@ -14,6 +14,8 @@ import pytest
 
 from oracle import assert_same_rows, duckdb_rows
 from tablepipes.plans import (
+    claim_reports,
+    claim_reports_sql,
     claims,
     claims_sql,
     clickstream,
@@ -24,10 +26,16 @@ from tablepipes.plans import (
     customer_pii_sql,
     customers,
     customers_sql,
+    follow_ups,
+    follow_ups_sql,
     leads,
     leads_sql,
+    trip_models,
+    trip_models_sql,
     trips,
     trips_sql,
+    visitor_reports,
+    visitor_reports_sql,
 )
 
 CASES = [
@@ -91,6 +99,19 @@ CASES = [
     (customer_pii.load_customer_records, customer_pii_sql.LOAD_CUSTOMER_RECORDS),
     (customer_pii.mask_customer_pii, customer_pii_sql.MASK_CUSTOMER_PII),
     (customer_pii.customer_pii_profile, customer_pii_sql.CUSTOMER_PII_PROFILE),
+    (visitor_reports.user_retention_cohorts, visitor_reports_sql.USER_RETENTION_COHORTS),
+    (visitor_reports.product_recommendations, visitor_reports_sql.PRODUCT_RECOMMENDATIONS),
+    (visitor_reports.purchase_attribution, visitor_reports_sql.PURCHASE_ATTRIBUTION),
+    (claim_reports.claims_loss_triangle, claim_reports_sql.CLAIMS_LOSS_TRIANGLE),
+    (claim_reports.claim_policy_mismatches, claim_reports_sql.CLAIM_POLICY_MISMATCHES),
+    (claim_reports.claim_lineage, claim_reports_sql.CLAIM_LINEAGE),
+    (claim_reports.claim_sender_scorecard, claim_reports_sql.CLAIM_SENDER_SCORECARD),
+    (leads.lead_dedupe_export, leads_sql.LEAD_DEDUPE_EXPORT),
+    (crm_reports.lead_status_aging, crm_reports_sql.LEAD_STATUS_AGING),
+    (customer_pii.clean_customer_records, customer_pii_sql.CLEAN_CUSTOMER_RECORDS),
+    (follow_ups.booth_follow_up_list, follow_ups_sql.BOOTH_FOLLOW_UP_LIST),
+    (trip_models.trip_price_audit_by_zone, trip_models_sql.TRIP_PRICE_AUDIT_BY_ZONE),
+    (trip_models.weather_effect_on_trips, trip_models_sql.WEATHER_EFFECT_ON_TRIPS),
 ]
 FOLDERS = ["sf0.001", "odd"]
 
