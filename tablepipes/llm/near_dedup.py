@@ -204,7 +204,7 @@ def links_between_classes(tried: DataFrame, own: DataFrame, texts: DataFrame,
         return None
     families = connected_components(failed).select(F.col("node").alias("class"), F.col("component").alias("family"))
     members = cut_lineage(own.join(families, "class"))
-    placed = only_documents(texts, members, "id").dropDuplicates(["id"]).join(members, "id")
+    placed = only_documents(texts, members.select("id"), "id").dropDuplicates(["id"]).join(members, "id")
     sizes = placed.groupBy("family").agg(F.greatest(F.ceil(F.count("*") / TEXTS), F.ceil(F.sum(F.length("text")) / CHARACTERS))
                                          .cast("int").alias("blocks"))
     return placed.join(sizes, "family").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int")) \

@@ -232,6 +232,19 @@ def test_members_of_classes_tried_in_vain_are_all_compared(spark):
     assert near_dedup.links_between_classes(tried.where("b < 2"), own, table) is None
 
 
+def test_classes_alike_only_in_members_that_do_not_name_them_are_linked(spark):
+    # Made-up texts in a chain 1 - 5 - 7 - 3 of similar neighbours; the classes {1, 5} and {3, 7} meet in 5 and 7 only.
+    changed = {1: 6, 5: 8, 7: 10, 3: 12}
+    texts = [(i, " ".join(f"x{k}" if k < n else f"w{k}" for k in range(60))) for i, n in changed.items()]
+    bags = {i: near_dedup.shingle_bag(t) for i, t in texts}
+    alike = {(a, b) for a, b in combinations(sorted(changed), 2) if near_dedup.overlap(bags[a], bags[b]) >= 0.8}
+    assert alike == {(1, 5), (5, 7), (3, 7)}
+    own = spark.createDataFrame([(1, 1), (5, 1), (3, 3), (7, 3)], "id long, class long")
+    tried = spark.createDataFrame([(1, 3)], "a long, b long")
+    found = near_dedup.links_between_classes(tried, own, spark.createDataFrame(texts, "id long, text string"))
+    assert {(min(r), max(r)) for r in found.collect()} == {(1, 3)}
+
+
 def test_signatures_estimate_weighted_overlap():
     rng, errors = np.random.default_rng(1), []
     for _ in range(40):
