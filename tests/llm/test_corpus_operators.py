@@ -201,6 +201,21 @@ def test_lines_within_two_edits_share_a_class(spark, few, crowd):
     assert {frozenset(g) for g in found.values()} == classes([*lines, "ab"], links)
 
 
+def test_repeated_lines_are_traced_to_every_document(spark, no_docs):
+    one, near, other = "a line that stands in many texts", "a line that stands in many text", "a line of its own, long enough"
+    rows = [(1, f"{one}\n\n{other}", "x"), (2, one, "y"), (3, f"{near}\n{one}\nab", "z"), (4, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key string")
+    found = {(r.doc_id, r.line_no): r for r in line_dedup.repeated_lines(docs).collect()}
+    assert {at: (r.copies, r.links, r.kept) for at, r in found.items()} == {
+        (1, 0): (3, 1, True), (1, 2): (1, 0, True), (2, 0): (3, 1, False), (3, 0): (1, 1, False), (3, 1): (3, 1, False),
+        (3, 2): (1, 0, True)}
+    assert len({found[at].class_id for at in [(1, 0), (2, 0), (3, 0), (3, 1)]}) == 1
+    left = line_dedup.drop_repeated_lines(docs)
+    assert left.columns == docs.columns
+    assert {r.doc_id: r.text for r in left.collect()} == {1: rows[0][1], 2: "", 3: "ab", 4: None}
+    assert line_dedup.repeated_lines(no_docs).count() == 0
+
+
 def test_near_duplicates(docs, texts, no_docs):
     found = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs).collect()}
     bags = {i: near_dedup.shingle_bag(t) for i, t in texts.items()}
