@@ -216,6 +216,28 @@ def test_repeated_lines_are_traced_to_every_document(spark, no_docs):
     assert line_dedup.repeated_lines(no_docs).count() == 0
 
 
+def test_long_lines_may_differ_in_one_of_twenty_words(spark):
+    rng = random.Random(11)
+    lines = []
+    for words in (19, 20, 45, 45, 130):
+        base = prose(rng, words).split(" ")
+        for changes in range(10):
+            line = base.copy()
+            for _ in range(changes):
+                at, kind = rng.randrange(len(line)), rng.randrange(3)
+                line[at: at + (kind != 0)] = ["otherwise" + rng.choice("abcdef") * 3] if kind != 1 else []
+            lines.append(line)
+    lines += [["again"] * 30, ["again"] * 14 + ["something"] + ["again"] * 15]
+    near = lambda a, b: distance(a, b) <= min(len(a), len(b)) // 20 or distance(" ".join(a), " ".join(b)) <= 2
+    links = [(i, j) for i, j in combinations(range(len(lines)), 2) if abs(len(lines[i]) - len(lines[j])) < 10 and near(lines[i], lines[j])]
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    found = defaultdict(set)
+    for r in line_dedup.repeated_lines(docs).collect():
+        found[r.class_id].add(r.doc_id)
+    assert {frozenset(g) for g in found.values()} == classes([*range(len(lines))], links)
+    assert any(len(g) > 5 for g in found.values())
+
+
 def test_near_duplicates(docs, texts, no_docs):
     found = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs).collect()}
     bags = {i: near_dedup.shingle_bag(t) for i, t in texts.items()}
