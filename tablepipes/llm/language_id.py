@@ -27,8 +27,8 @@ from tablepipes.tables import read_table
 #: Documents learned from, about, for each language.  A hash of their id chooses them.
 LEARNED_DOCUMENTS = 400
 ROUNDS = 4
-#: Longest piece in characters, with the space before a word.
-LONGEST = 8
+#: Longest piece of the vocabulary in characters, with the space before a word.
+LONGEST = 16
 #: Longer words are scored in stretches of this length, so that no probability becomes too small.
 STRETCH = 40
 #: Probability of a character that the vocabulary or the learned texts lack.

@@ -326,6 +326,17 @@ def test_languages_of_unseen_texts(spark, no_docs):
     assert {r.lang_pred for r in language_id.predict_languages(docs, languages, chances, pieces).collect()} == {"und"}
 
 
+def test_the_longest_pieces_of_the_vocabulary_count():
+    path = tokenizer_path("piece_bpe_32k.model")
+    model = language_id.SentencePieceProcessor(model_file=path)
+    written = {model.id_to_piece(i).replace("▁", " ").lower() for i in range(model.get_piece_size())}
+    longest = max((p for p in written if p[:1] == " " and p[1:].isalpha()), key=len)
+    pieces = language_id.vocabulary_pieces(path)
+    words = language_id.Words([language_id.folded(longest[1:])[0]], pieces)
+    whole = [found[-1] for at, _, found in words.steps() if at == len(longest)]
+    assert whole[0][0] < len(pieces)
+
+
 def test_quality_of_unseen_texts(spark, docs, no_docs):
     rng = random.Random(4)
     text = lambda good: prose(rng, 60) + "." if good else prose(rng, 60).upper().replace(" ", "!! ")
