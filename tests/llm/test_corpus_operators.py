@@ -238,6 +238,11 @@ def test_long_lines_may_differ_in_one_of_twenty_words(spark):
     assert any(len(g) > 5 for g in found.values())
 
 
+def test_spaces_do_not_count_as_equal_words(spark):
+    docs = spark.createDataFrame([(1, " " * 60 + "return first"), (2, " " * 60 + "break")], "doc_id long, text string")
+    assert all(r.kept and not r.links for r in line_dedup.repeated_lines(docs).collect())
+
+
 def test_near_duplicates(docs, texts, no_docs):
     found = {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs).collect()}
     bags = {i: near_dedup.shingle_bag(t) for i, t in texts.items()}
