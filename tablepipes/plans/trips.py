@@ -42,13 +42,13 @@ def _metrics(grouped) -> DataFrame:
         F.sum("_minutes").cast("long").alias("total_driving_time"))
 
 
-def daily_metrics(trips: DataFrame) -> DataFrame:
-    """Per pickup day: revenue, trips, total and mean whole trip minutes; nothing filtered."""
-    staged = trips.select(F.to_date("tpep_pickup_datetime").alias("pickup_day"), "total_amount",
+def daily_metrics(trips: DataFrame, *by: str) -> DataFrame:
+    """Per pickup day (and columns ``by``): revenue, trips, total and mean whole trip minutes; nothing filtered."""
+    staged = trips.select(*by, F.to_date("tpep_pickup_datetime").alias("pickup_day"), "total_amount",
                           _trip_minutes().alias("_minutes"))
-    out = _metrics(staged.groupBy("pickup_day"))
+    out = _metrics(staged.groupBy(*by, "pickup_day"))
     return out.withColumn("average_trip_time", F.col("total_driving_time") / F.col("total_trips")) \
-        .select(*TRIP_METRIC_COLUMNS)
+        .select(*by, *TRIP_METRIC_COLUMNS)
 
 
 def zone_daily_metrics(trips: DataFrame) -> DataFrame:

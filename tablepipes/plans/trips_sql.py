@@ -76,6 +76,17 @@ daily AS (
 SELECT d.*, w.time, w.temperature_celsius, w.wind_speed, w.hours_precipitation, w.hours_sunshine
 FROM daily d LEFT JOIN weather w ON d.pickup_day = w.date"""
 
+TRIP_EXPORT_HISTORY = "WITH " + _NORMALIZED + f""",
+files AS (SELECT DISTINCT source_file FROM trips),
+daily AS (
+  SELECT f.source_file, CAST(tpep_pickup_datetime AS DATE) AS pickup_day, sum(total_amount) AS total_amount,
+    count(*) AS total_trips, CAST(sum({_MINUTES}) AS BIGINT) AS total_driving_time,
+    sum({_MINUTES}) / count(*) AS average_trip_time
+  FROM files f JOIN trips t ON t.source_file <= f.source_file GROUP BY 1, 2
+)
+SELECT d.*, w.time, w.temperature_celsius, w.wind_speed, w.hours_precipitation, w.hours_sunshine
+FROM daily d LEFT JOIN weather w ON d.pickup_day = w.date"""
+
 TRIP_ZONE_SKEW_REPORT = """
 WITH per_zone AS (
   SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_day, PULocationID, count(*) AS n FROM trips GROUP BY ALL

@@ -100,7 +100,16 @@ def write_lakehouse_table(df: DataFrame, table: str, mode: str = "overwrite", pa
 
 
 def register_external_table(spark: SparkSession, table: str, path: str, fmt: str = "parquet") -> None:
-    """Create the catalog table over files already exported to ``path``, replacing an older one."""
+    """Create the catalog table over files already exported to ``path``, replacing an older one.
+
+    An external table with the same columns is only pointed to the new files,
+    so that readers always find it.
+    """
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "EXTERNAL" \
+            and spark.table(table).schema == spark.read.format(fmt).load(path).schema:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+        return
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.catalog.createTable(table, path=path, source=fmt)
 
