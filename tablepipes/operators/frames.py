@@ -50,17 +50,6 @@ def hash_key(*cols: str | Column) -> Column:
     return F.xxhash64(*cols)
 
 
-def with_provenance(df: DataFrame, origin: str) -> DataFrame:
-    """Tag rows with ``_origin`` and a ``_row_id`` unique within the frame.
-
-    The id is built from the task's partition and the row's position in it,
-    so it needs no shuffle; it is stable for a re-read of the same files.
-    Drop the two columns (``drop_matching(df, "_origin|_row_id")``) before
-    comparing or exporting.
-    """
-    return df.withColumn("_origin", F.lit(origin)).withColumn("_row_id", F.monotonically_increasing_id())
-
-
 def first_and_last(df: DataFrame, keys: Sequence[str], order_by: str, value: str,
                    where: Column | None = None) -> DataFrame:
     """Per key: ``first`` and ``last`` of ``value`` in ``order_by`` order, optionally among rows meeting ``where``.

@@ -39,8 +39,9 @@ def write_jsonl(df: DataFrame, path: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """CSV with a header; null is an empty field, quotes escaped by doubling."""
-    df.write.mode(mode).option("header", True).option("escape", '"').option("nullValue", "").csv(path)
+    """CSV with a header; null is an empty field, quotes are escaped by doubling, outer white space stays."""
+    df.write.mode(mode).options(header=True, escape='"', nullValue="", ignoreLeadingWhiteSpace=False,
+                                ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:

@@ -12,7 +12,6 @@ from tablepipes.operators.frames import (
     join_with_suffix,
     map_columns_of_type,
     union_diagonal,
-    with_provenance,
 )
 from tablepipes.sinks.writers import write_many
 from tablepipes.sources.files import read_csv
@@ -42,9 +41,7 @@ def test_first_last_and_keys(spark):
     assert got == {"a": ("x", "z"), "b": ("q", "q")}
     only = {r.g: (r.first, r.last) for r in first_and_last(df, ["g"], "o", "v", F.col("o") > 1).collect()}
     assert only == {"a": ("y", "z"), "b": (None, None)}
-    tagged = with_provenance(df, "unit")
-    assert tagged.select("_row_id").distinct().count() == 4
-    assert dict(tagged.select(hash_key("g").alias("h")).dtypes)["h"] == "bigint"
+    assert dict(df.select(hash_key("g").alias("h")).dtypes)["h"] == "bigint"
 
 
 def test_csv_round_trip_and_fan_out(spark, tmp_path):
