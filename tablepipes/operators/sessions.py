@@ -20,10 +20,19 @@ per-user session counts and :func:`tablepipes.operators.numbering.prefix_offsets
 The summaries join back on ``(user, bucket)``, the partitioning the events
 already have, as a merge join, so the events never move a second time (and
 are never broadcast).
+
+Reports on whole sessions need no such join.  :func:`session_pieces` reduces
+the events of a bucket to one row for each part of a session in it, with
+measures that can be merged, and :func:`merge_pieces` joins the pieces that
+continue a session of an earlier bucket.  The events are read once, and when
+events are added only the pieces of their buckets change.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +41,35 @@ from tablepipes.operators.numbering import prefix_offsets
 from tablepipes.session import cut_lineage
 
 
+def _opening(gap_minutes: int, exempt_action: str | None) -> Callable[[Column, Column], Column]:
+    """Whether an event with this gap before it and this action opens a session."""
+    def opens(gap: Column, action: Column) -> Column:
+        cond = gap > gap_minutes
+        if exempt_action is not None:
+            cond = cond & ~action.eqNullSafe(F.lit(exempt_action))
+        return F.coalesce(cond, F.lit(False))
+
+    return opens
+
+
+def time_bucket(time: Column, unit: str = "hour") -> Column:
+    """The bucket of an event; those without a readable time come last and stay in the user's last session."""
+    return F.coalesce(F.date_trunc(unit, time), F.lit("9999-12-31").cast("timestamp"))
+
+
+def _marked(events: DataFrame, user_col: str, time_col: str, order_cols: tuple[str, ...], tiebreak_cols: tuple[str, ...],
+            action_col: str, exempt_action: str | None, gap_minutes: int, bucket_unit: str) -> DataFrame:
+    """Events with their bucket and how many sessions the bucket's later events have opened so far."""
+    ordered = Window.partitionBy(user_col, "_bucket").orderBy(time_col, *order_cols, *tiebreak_cols)
+    opens = _opening(gap_minutes, exempt_action)
+    return events.withColumn("_bucket", time_bucket(F.col(time_col), bucket_unit)) \
+        .withColumn("_first", F.row_number().over(ordered) == 1) \
+        .withColumn("_local_gap", whole_minutes(F.lag(time_col).over(ordered), F.col(time_col))) \
+        .withColumn("_opens_inside", F.when(~F.col("_first") & opens(F.col("_local_gap"), F.col(action_col)), 1)
+                    .otherwise(0)) \
+        .withColumn("_inside_seq", F.sum("_opens_inside").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+
+
 def sessionize(events: DataFrame, *, user_col: str = "user_id", time_col: str = "timestamp",
                order_cols: tuple[str, ...] = ("event_id",), tiebreak_cols: tuple[str, ...] = (),
                action_col: str = "user_action", exempt_action: str | None = "purchase",
@@ -46,30 +84,15 @@ def sessionize(events: DataFrame, *, user_col: str = "user_id", time_col: str =
     ts = F.col(time_col)
     keys = [user_col, "_bucket"]
 
-    def opens(gap: Column, action: Column) -> Column:
-        cond = gap > gap_minutes
-        if exempt_action is not None:
-            cond = cond & ~action.eqNullSafe(F.lit(exempt_action))
-        return F.coalesce(cond, F.lit(False))
-
-    ordered = Window.partitionBy(*keys).orderBy(time_col, *order_cols, *tiebreak_cols)
-    local_prev = F.lag(time_col).over(ordered)
-    local_gap = whole_minutes(local_prev, ts)
-    # Events without a readable time come last and stay in the user's last session.
-    bucket = F.coalesce(F.date_trunc(bucket_unit, ts), F.lit("9999-12-31").cast("timestamp"))
-    marked = events.withColumn("_bucket", bucket) \
-        .withColumn("_first", F.row_number().over(ordered) == 1) \
-        .withColumn("_local_gap", local_gap) \
-        .withColumn("_opens_inside", F.when(~F.col("_first") & opens(F.col("_local_gap"), F.col(action_col)), 1)
-                    .otherwise(0)) \
-        .withColumn("_inside_seq", F.sum("_opens_inside").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-
+    marked = _marked(events, user_col, time_col, order_cols, tiebreak_cols, action_col, exempt_action, gap_minutes,
+                     bucket_unit)
     summary = marked.groupBy(*keys).agg(
         F.min(time_col).alias("_first_ts"), F.max(time_col).alias("_last_ts"),
         F.max(F.when(F.col("_first"), F.col(action_col))).alias("_first_action"),
         F.sum("_opens_inside").alias("_opened_inside"))
     by_bucket = Window.partitionBy(user_col).orderBy("_bucket")
     carried = F.lag("_last_ts").over(by_bucket)
+    opens = _opening(gap_minutes, exempt_action)
     summary = summary.withColumn("_carried_prev", carried) \
         .withColumn("_first_opens", F.when(F.col("_carried_prev").isNull() | opens(
             whole_minutes(F.col("_carried_prev"), F.col("_first_ts")), F.col("_first_action")), 1).otherwise(0)) \
@@ -92,3 +115,46 @@ def sessionize(events: DataFrame, *, user_col: str = "user_id", time_col: str =
         out = out.withColumn("session", (F.col("_user_base") + F.col("session_seq")).cast("long"))
     return out.drop("_bucket", "_first", "_local_gap", "_opens_inside", "_inside_seq", "_carried_prev",
                     "_first_opens", "_bucket_base", "_user_base")
+
+
+@dataclass(frozen=True)
+class Measure:
+    """What to know about a session: an aggregate over events, and the function that merges its values."""
+
+    over_events: Column
+    merge: Callable[[str], Column]
+
+
+def session_pieces(events: DataFrame, measures: dict[str, Measure], *, user_col: str = "user_id",
+                   time_col: str = "timestamp", order_cols: tuple[str, ...] = ("event_id",),
+                   tiebreak_cols: tuple[str, ...] = (), action_col: str = "user_action",
+                   exempt_action: str | None = "purchase", gap_minutes: int = 30, bucket_unit: str = "hour") -> DataFrame:
+    """One row per user, time bucket and part of a session in it, by the rules of :func:`sessionize`.
+
+    Besides the measures a piece keeps its first and last time and its first
+    action, which decide whether it continues the session before it.
+    """
+    marked = _marked(events, user_col, time_col, order_cols, tiebreak_cols, action_col, exempt_action, gap_minutes,
+                     bucket_unit)
+    return marked.groupBy(user_col, "_bucket", "_inside_seq").agg(
+        F.min(time_col).alias("_first_ts"), F.max(time_col).alias("_last_ts"),
+        F.max(F.when(F.col("_first"), F.col(action_col))).alias("_first_action"),
+        *[measure.over_events.alias(name) for name, measure in measures.items()])
+
+
+def merge_pieces(pieces: DataFrame, measures: dict[str, Measure], *, user_col: str = "user_id",
+                 exempt_action: str | None = "purchase", gap_minutes: int = 30, number_globally: bool = False) -> DataFrame:
+    """One row per session: user, ``session_seq`` (from 1), the measures, and on request the dense ``session`` number."""
+    ordered = Window.partitionBy(user_col).orderBy("_bucket", "_inside_seq")
+    gap = whole_minutes(F.lag("_last_ts").over(ordered), F.col("_first_ts"))
+    opened = (F.col("_inside_seq") > 0) | (F.row_number().over(ordered) == 1) \
+        | _opening(gap_minutes, exempt_action)(gap, F.col("_first_action"))
+    sessions = pieces.withColumn("_opened", opened.cast("long")) \
+        .withColumn("session_seq", F.sum("_opened").over(ordered.rowsBetween(Window.unboundedPreceding, 0))) \
+        .groupBy(user_col, "session_seq").agg(*[measure.merge(name).alias(name) for name, measure in measures.items()])
+    if not number_globally:
+        return sessions
+    sessions = cut_lineage(sessions)
+    per_user = sessions.groupBy(user_col).agg(F.max("session_seq").alias("_sessions"))
+    before = prefix_offsets(per_user, [user_col], "_sessions", out_col="_before").select(user_col, "_before")
+    return sessions.join(before, user_col).withColumn("session", F.col("_before") + F.col("session_seq")).drop("_before")

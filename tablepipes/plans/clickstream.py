@@ -12,12 +12,13 @@ landed tables of that folder; the transforms they chain take DataFrames.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablepipes.functions.columns import duration_text, micros_since_epoch, utc_instant, whole_seconds
-from tablepipes.operators.sessions import sessionize
+from tablepipes.operators.sessions import Measure, merge_pieces, session_pieces, sessionize
 from tablepipes.session import scratch_path
 from tablepipes.sinks.writers import JdbcTarget, read_table_at, replace_table, stored_table
 from tablepipes.sources.log_files import (
@@ -73,37 +74,57 @@ def sessionize_timeline(timeline: DataFrame, gap_minutes: int = SESSION_GAP_MINU
     return out.select(*SESSIONIZED_COLUMNS)
 
 
-def summarize_sessions(sessionized: DataFrame) -> DataFrame:
-    """One row per session: activity counts, time to first purchase, total time as text.
+def session_measures(**over_events: tuple[Column, Callable]) -> dict[str, Measure]:
+    """Measures by name, each an aggregate over events and the aggregate that merges it."""
+    return {name: Measure(*pair) for name, pair in over_events.items()}
 
-    Every aggregate is algebraic, so a very long session (crawler traffic) is
-    combined map-side before the shuffle.
-    """
+
+def whole_sessions(timeline: DataFrame, measures: dict[str, Measure], number_globally: bool = False) -> DataFrame:
+    """One row per session with its measures, from a single pass over the timeline."""
+    pieces = session_pieces(timeline, measures, tiebreak_cols=("log_file", "line_no"), gap_minutes=SESSION_GAP_MINUTES)
+    return merge_pieces(pieces, measures, gap_minutes=SESSION_GAP_MINUTES, number_globally=number_globally)
+
+
+def _activity_measures() -> dict[str, Measure]:
     action, ts = F.col("user_action"), F.col("timestamp")
     is_purchase = action.startswith("purchase")
-    agg = sessionized.groupBy("session", "user_id").agg(
-        F.count_if(action == "web").alias("count_of_web_activities"),
-        F.count(F.lit(1)).alias("count_of_total_activities"),
-        F.count_if(action.startswith("cart")).alias("count_of_cart_activities"),
-        F.count_if(is_purchase).alias("count_of_purchase_activities"),
-        F.min(ts).alias("_first"), F.max(ts).alias("_last"),
-        F.min(F.when(is_purchase, ts)).alias("_first_purchase"))
-    return agg.select(
+    return session_measures(
+        count_of_web_activities=(F.count_if(action == "web"), F.sum),
+        count_of_total_activities=(F.count(F.lit(1)), F.sum),
+        count_of_cart_activities=(F.count_if(action.startswith("cart")), F.sum),
+        count_of_purchase_activities=(F.count_if(is_purchase), F.sum),
+        _first=(F.min(ts), F.min), _last=(F.max(ts), F.max),
+        _first_purchase=(F.min(F.when(is_purchase, ts)), F.min))
+
+
+def _with_durations(sessions: DataFrame) -> DataFrame:
+    return sessions.select(
         "session", "user_id", "count_of_web_activities", "count_of_total_activities",
         "count_of_cart_activities", "count_of_purchase_activities",
         duration_text(F.col("_first"), F.col("_first_purchase")).alias("time_to_purchase"),
         duration_text(F.col("_first"), F.col("_last")).alias("total_session_time"))
 
 
-def abandoned_carts(sessionized: DataFrame) -> DataFrame:
+def summarize_sessions(sessionized: DataFrame) -> DataFrame:
+    """One row per session: activity counts, time to first purchase, total time as text.
+
+    Every aggregate is algebraic, so a very long session (crawler traffic) is
+    combined map-side before the shuffle.
+    """
+    aggregates = [measure.over_events.alias(name) for name, measure in _activity_measures().items()]
+    return _with_durations(sessionized.groupBy("session", "user_id").agg(*aggregates))
+
+
+def abandoned_carts(timeline: DataFrame) -> DataFrame:
     """Sessions with at least one ``cart_add`` and no purchase."""
     action = F.col("user_action")
-    agg = sessionized.groupBy("session", "user_id").agg(
-        F.min("timestamp").alias("session_start"),
-        F.count_if(action == "cart_add").alias("cart_adds"),
-        F.count_if(action == "cart_remove").alias("cart_removes"),
-        F.count_if(action == "purchase").alias("_purchases"))
-    return agg.filter((F.col("cart_adds") > 0) & (F.col("_purchases") == 0)).drop("_purchases")
+    sessions = whole_sessions(timeline, session_measures(
+        session_start=(F.min("timestamp"), F.min),
+        cart_adds=(F.count_if(action == "cart_add"), F.sum),
+        cart_removes=(F.count_if(action == "cart_remove"), F.sum),
+        _purchases=(F.count_if(action == "purchase"), F.sum)), number_globally=True)
+    return sessions.filter((F.col("cart_adds") > 0) & (F.col("_purchases") == 0)) \
+        .select("session", "user_id", "session_start", "cart_adds", "cart_removes")
 
 
 def user_profiles(sessionized: DataFrame) -> DataFrame:
@@ -125,39 +146,40 @@ def user_profiles(sessionized: DataFrame) -> DataFrame:
 
 
 def daily_funnel(timeline: DataFrame) -> DataFrame:
-    """Per UTC day: events, distinct users, and distinct users who browsed, added to cart, bought.
+    """Per UTC day: events, distinct users, those who browsed, added to a cart and bought, and distinct purchases.
 
-    Pre-aggregated per (day, user) so each distinct count is a plain count.
+    Each event counts for its user and a purchase also for its event id.  One
+    row per day and user or purchase is left of them before the last count, so
+    that the timeline is read once.  Events without a readable time have no
+    day and are left out.
     """
-    day = F.to_date("timestamp").alias("day")
     action = F.col("user_action")
-    per_user = timeline.groupBy(day, "user_id").agg(
-        F.count(F.lit(1)).alias("_events"),
-        F.max(F.when(action == "web", 1).otherwise(0)).alias("_web"),
-        F.max(F.when(action == "cart_add", 1).otherwise(0)).alias("_cart"),
-        F.max(F.when(action == "purchase", 1).otherwise(0)).alias("_purchase"))
-    funnel = per_user.groupBy("day").agg(
-        F.sum("_events").cast("long").alias("events"), F.count("user_id").alias("users"),
-        F.sum("_web").cast("long").alias("web_users"), F.sum("_cart").cast("long").alias("cart_users"),
-        F.sum("_purchase").cast("long").alias("purchase_users"))
-    purchases = timeline.filter(action == "purchase").groupBy(F.to_date("timestamp").alias("day")) \
-        .agg(F.count_distinct("event_id").alias("purchases"))
-    return funnel.join(purchases, "day", "left") \
-        .withColumn("purchases", F.coalesce("purchases", F.lit(0)).cast("long"))
-
-
-def session_funnel(sessionized: DataFrame) -> DataFrame:
+    user = F.struct(F.lit(True).alias("is_user"), F.col("user_id").alias("key"))
+    purchase = F.when(action == "purchase", F.struct(F.lit(False).alias("is_user"), F.col("event_id").alias("key")))
+    counted = timeline.filter("timestamp IS NOT NULL").select(
+        F.to_date("timestamp").alias("day"), "user_action", F.explode(F.array_compact(F.array(user, purchase))).alias("of"))
+    each = counted.groupBy("day", "of.is_user", "of.key").agg(
+        F.count(F.lit(1)).alias("_events"), F.max(action == "web").alias("_web"), F.max(action == "cart_add").alias("_cart"),
+        F.max(action == "purchase").alias("_purchase"))
+    is_user = F.col("is_user")
+    return each.groupBy("day").agg(
+        F.sum(F.when(is_user, F.col("_events"))).alias("events"),
+        F.count_if(is_user & F.col("key").isNotNull()).alias("users"),
+        F.count_if(is_user & F.col("_web")).alias("web_users"), F.count_if(is_user & F.col("_cart")).alias("cart_users"),
+        F.count_if(is_user & F.col("_purchase")).alias("purchase_users"), F.count_if(~is_user).alias("purchases"))
+
+
+def session_funnel(timeline: DataFrame) -> DataFrame:
     """Per UTC day of session start: sessions, and how many browsed, added to a cart and bought.
 
-    Each session is reduced to its start and three flags first (one row per
-    session, combined map-side), then counted per day; ``cart_to_purchase``
+    Each session is reduced to its start and three flags first, then counted per day; ``cart_to_purchase``
     is the share of cart sessions that also hold a purchase.
     """
     action = F.col("user_action")
-    flags = sessionized.groupBy("user_id", "session_seq").agg(
-        F.min("timestamp").alias("_start"),
-        F.max(action == "web").alias("_web"), F.max(action == "cart_add").alias("_cart"),
-        F.max(action == "purchase").alias("_purchase"))
+    flags = whole_sessions(timeline, session_measures(
+        _start=(F.min("timestamp"), F.min),
+        _web=(F.max(action == "web"), F.max), _cart=(F.max(action == "cart_add"), F.max),
+        _purchase=(F.max(action == "purchase"), F.max)))
     daily = flags.groupBy(F.to_date("_start").alias("day")).agg(
         F.count(F.lit(1)).alias("sessions"), F.count_if("_web").alias("browsing_sessions"),
         F.count_if("_cart").alias("cart_sessions"), F.count_if("_purchase").alias("purchase_sessions"),
@@ -173,14 +195,14 @@ def approx_daily_users(timeline: DataFrame, relative_sd: float = 0.01) -> DataFr
         .agg(F.approx_count_distinct("user_id", relative_sd).alias("approx_users"))
 
 
-def session_length_quantiles(sessionized: DataFrame, accuracy: int = 1000) -> DataFrame:
+def session_length_quantiles(timeline: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per UTC day of session start: session count and approximate p50/p95 of length in seconds.
 
     Sessions are identified by ``(user_id, session_seq)``, so no global
     session numbering is needed.
     """
-    sessions = sessionized.groupBy("user_id", "session_seq").agg(F.min("timestamp").alias("_start"),
-                                                                F.max("timestamp").alias("_end"))
+    sessions = whole_sessions(timeline, session_measures(_start=(F.min("timestamp"), F.min),
+                                                         _end=(F.max("timestamp"), F.max)))
     lengths = sessions.select(
         F.to_date("_start").alias("day"),
         (F.timestamp_diff("MICROSECOND", F.col("_start"), F.col("_end")) / F.lit(1e6)).alias("_len"))
@@ -319,11 +341,12 @@ def sessionized_events(spark: SparkSession, folder: str,
 
 
 def session_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return summarize_sessions(_sessionized(spark, folder))
+    """Activity counts and durations of every session."""
+    return _with_durations(whole_sessions(_timeline(spark, folder), _activity_measures(), number_globally=True))
 
 
 def cart_abandonment(spark: SparkSession, folder: str) -> DataFrame:
-    return abandoned_carts(_sessionized(spark, folder))
+    return abandoned_carts(_timeline(spark, folder))
 
 
 def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -341,9 +364,7 @@ def approx_daily_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_session_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    timeline = _timeline(spark, folder)
-    seq = sessionize(timeline, tiebreak_cols=("log_file", "line_no"), number_globally=False)
-    return session_length_quantiles(seq)
+    return session_length_quantiles(_timeline(spark, folder))
 
 
 def duplicate_event_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,5 +397,4 @@ def session_warehouse_export(spark: SparkSession, folder: str, root: str | None
 
 def session_funnel_conversion(spark: SparkSession, folder: str) -> DataFrame:
     """Daily session funnel: browsing, cart and purchase sessions and the cart-to-purchase share."""
-    timeline = _timeline(spark, folder)
-    return session_funnel(sessionize(timeline, tiebreak_cols=("log_file", "line_no"), number_globally=False))
+    return session_funnel(_timeline(spark, folder))

@@ -145,7 +145,7 @@ SELECT CAST(timestamp AS DATE) AS day, count(*) AS events, count(DISTINCT user_i
   count(DISTINCT user_id) FILTER (WHERE user_action = 'cart_add') AS cart_users,
   count(DISTINCT user_id) FILTER (WHERE user_action = 'purchase') AS purchase_users,
   count(DISTINCT event_id) FILTER (WHERE user_action = 'purchase') AS purchases
-FROM timeline GROUP BY 1"""
+FROM timeline WHERE timestamp IS NOT NULL GROUP BY 1"""
 
 PURCHASE_REVENUE_DAILY = "WITH " + _TIMELINE + """,
 purchases AS (
