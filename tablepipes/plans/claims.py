@@ -130,12 +130,15 @@ def open_claims(enriched: DataFrame) -> DataFrame:
     return enriched.filter(F.col("claim_status") == "Open")
 
 
+def claim_age(as_of: dt.date) -> Column:
+    """Days from the report of a claim to ``as_of``; null where the date cannot be read."""
+    reported = F.when(F.col("date_reported").rlike(r"^\d{4}-\d{2}-\d{2}$"), F.col("date_reported").try_cast("date"))
+    return F.datediff(F.lit(as_of), reported)
+
+
 def recent_claims(enriched: DataFrame, as_of: dt.date = DEFAULT_AS_OF, days: int = RECENT_DAYS) -> DataFrame:
     """Rows reported at most ``days`` before ``as_of`` (future dates kept), with the age in days."""
-    reported = F.when(F.col("date_reported").rlike(r"^\d{4}-\d{2}-\d{2}$"),
-                      F.col("date_reported").try_cast("date"))
-    age = F.datediff(F.lit(as_of), reported)
-    return enriched.withColumn("days_since_reported", age).filter(F.col("days_since_reported") <= days)
+    return enriched.withColumn("days_since_reported", claim_age(as_of)).filter(F.col("days_since_reported") <= days)
 
 
 def high_paid_claims(enriched: DataFrame, threshold: float = HIGH_PAID) -> DataFrame:
@@ -159,14 +162,14 @@ ARCHIVE_SCHEMA = ("mail_id bigint, received_at timestamp_ntz, attachment_name st
                   "received_on date")
 
 
-def append_batches(attachments: DataFrame, history_path: str) -> None:
+def append_batches(attachments: DataFrame, history_path: str) -> list[dt.date]:
     """Append daily batches (UTC date of ``received_at``) to the claims history.
 
     The attachments are archived beside the history.  The mails of one date
     may come in several runs: each run rebuilds the dates it touches from all
     their archived attachments, with duplicates removed within a date only.
     So nothing is lost or added twice however the mails are split or repeated,
-    and other dates are untouched.
+    and other dates are untouched.  Returns the dates rebuilt.
     """
     archive_path = f"{history_path.rstrip('/')}_attachments"
     received = attachments.select("mail_id", "received_at", "attachment_name", "content",
@@ -177,6 +180,7 @@ def append_batches(attachments: DataFrame, history_path: str) -> None:
     merged = cut_lineage(earlier.unionByName(received).dropDuplicates(["mail_id", "attachment_name"]))
     overwrite_partitions(merged, archive_path, ["received_on"])
     overwrite_partitions(ingest_batch(merged, F.to_date("received_at")), history_path, ["date_loaded"])
+    return dates
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
@@ -270,8 +274,9 @@ def _ingested(spark: SparkSession, folder: str, as_of: dt.date, lookback_days: i
 
 def _enriched(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,
               policies: JdbcTarget | str | None = None) -> DataFrame:
+    """The day's batch with the policy values; taken from the written history, so that filters do not parse the mails again."""
     dimension = read_table(spark, folder, "policies") if policies is None else read_table_at(spark, policies)
-    return enrich(_ingested(spark, folder, as_of), dimension)
+    return enrich(ingest_claims(spark, folder, as_of), dimension)
 
 
 def ingest_claims(spark: SparkSession, folder: str, as_of: dt.date = DEFAULT_AS_OF,

@@ -36,7 +36,7 @@ def status_count_delta(reports: DataFrame, snap: int | None = None) -> DataFrame
     the null status; when the previous snapshot does not exist at all it is 0.
     """
     if snap is None:
-        snap = latest_snapshot_no(reports)
+        snap = latest_snapshot_no(reports) or 0  # without any snapshot the result is empty
     prev = snap - 1
     pair = reports.filter(F.col("snapshot_no").isin(snap, prev))
     prev_exists = reports.filter(F.col("snapshot_no") == prev).limit(1).count() > 0

@@ -268,3 +268,8 @@ def test_weather_fetch_failures_count_uncovered_days(spark):
     daily = spark.createDataFrame([("2025-01-01",), ("2025-01-02",), ("2025-01-03",)], "time string")
     got = {r.fetch_id: (r.requested_days, r.uncovered_days) for r in fetch_failures(responses, daily).collect()}
     assert got == {2: (4, 2), 3: (0, 0)}
+
+
+def test_an_empty_report_table_gives_no_status_counts(spark):
+    from tablepipes.plans.crm_reports import status_count_delta
+    assert status_count_delta(spark.createDataFrame([], "snapshot_no bigint, STATUS string")).count() == 0
