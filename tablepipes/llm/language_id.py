@@ -9,7 +9,6 @@ segmentations.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -34,7 +33,6 @@ STRETCH = 40
 #: Probability of a character that the vocabulary or the learned texts lack.
 RARE = 1e-7
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 PREDICTED = pa.schema([("id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64())])
 
@@ -149,7 +147,7 @@ def predict_languages(docs: DataFrame, languages: list[str], chances: np.ndarray
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, chances, pieces = model.value
         for ids, texts in in_slices(batches, 1000):
-            readable = [i for i, text in enumerate(texts) if names and text and LETTER.search(text)]
+            readable = [i for i, text in enumerate(texts) if names and text and any(map(str.isalpha, text))]
             found = [(i, UNKNOWN, 0.0) for i in ids]
             if readable:
                 words = Words([folded(texts[i])[0] for i in readable], pieces)

@@ -1,10 +1,11 @@
 """Packing tokenised documents into sequences of a fixed length, best-two-fit.
 
-Each task packs the documents it reads, in windows of a few thousand
-sequences, so nothing is shuffled and a window wastes at most part of its
-last sequences.  A sequence is filled greedily with the largest pieces that
-fit; then its smallest piece gives way to two waiting pieces if those fill
-the gap more tightly.
+A sequence is filled greedily with the largest pieces that fit; then its
+smallest piece gives way to two waiting pieces if those fill the gap more
+tightly.  Each task packs the documents it reads, in windows of a few thousand
+sequences, without a shuffle.  What a window cannot fill well is left over.
+The leftovers of all tasks, a small part of the corpus, are then packed
+together, so the number of sequences hardly depends on how the input is split.
 """
 
 from __future__ import annotations
@@ -18,16 +19,23 @@ from pyspark.sql import functions as F
 
 from tablepipes.llm.batches import in_slices, to_batch
 from tablepipes.llm.token_ids import tokenizer_path, word_tokenizer
+from tablepipes.session import scratch_path
 from tablepipes.tables import read_table
 
 #: Tokens held at once by a task before they are packed: 4 bytes each.
 WINDOW_TOKENS = 8_000_000
+#: Sequences filled to a smaller share than this are packed again with those of other windows.
+WELL_FILLED = 0.98
 #: Texts tokenised at once, and pieces returned at once.
 BATCH = 500
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                     ("ids", pa.binary()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
+PIECES_SQL = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+#: Numbers of sequences of the second pass start here, above those of any task of the first.
+SECOND_PASS = 1 << 62
+
 
 def pack(sizes: list[int], capacity: int) -> list[list[int]]:
     """Indexes of ``sizes`` in bins of ``capacity``; every size is from 1 to ``capacity``."""
@@ -91,17 +99,21 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     shorter.  A sequence is the pieces of one ``sequence_id`` by ``offset``.
     Null and empty texts are the end id alone.  Rows that repeat an id are
     packed as they come; other columns are ignored.
+
+    The packed pieces are written to the shared scratch folder, where those
+    left over are found.
     """
     spark = docs.sparkSession
     definition = spark.sparkContext.broadcast(open(tokenizer_file, encoding="utf-8").read())
     end = end_id.to_bytes(4, "little")
 
-    def packed(window: list[tuple], first_sequence: int) -> Iterator[pa.RecordBatch]:
+    def packed(window: list[tuple], first_sequence: int, least: float = 0) -> Iterator[pa.RecordBatch]:
+        """Pieces with their places; those of sequences filled to less than ``least`` have none yet."""
         rows = []
         for sequence, held in enumerate(pack([piece[3] for piece in window], capacity), first_sequence):
-            offset = 0
+            offset, placed = 0, sum(window[i][3] for i in held) >= least
             for i in held:
-                rows.append((*window[i], sequence, offset))
+                rows.append((*window[i], sequence, offset) if placed else (*window[i], None, None))
                 offset += window[i][3]
             if len(rows) >= BATCH:
                 yield to_batch(rows, PIECES)
@@ -118,14 +130,24 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
                 window += _cut(doc_id, ids + end, capacity)
                 tokens += len(ids) // 4 + 1
             if tokens >= WINDOW_TOKENS:
-                yield from packed(window, sequence)
+                yield from packed(window, sequence, WELL_FILLED * capacity)
                 sequence += len(window)
                 window, tokens = [], 0
         if window:
-            yield from packed(window, sequence)
+            yield from packed(window, sequence, WELL_FILLED * capacity)
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
-        run, "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long")
+    def run_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        window = [row for columns in in_slices(batches, BATCH) for row in zip(*columns)]
+        if window:
+            yield from packed(window, SECOND_PASS + (TaskContext.get().partitionId() << 40))
+
+    path = scratch_path(spark, "packed-pieces")
+    docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, PIECES_SQL).write.parquet(path)
+    pieces = spark.read.parquet(path)
+    left = pieces.where("sequence_id IS NULL")
+    windows = (left.agg(F.sum("length")).first()[0] or 0) // WINDOW_TOKENS + 1
+    again = left.drop("sequence_id", "offset").repartition(windows).mapInArrow(run_again, PIECES_SQL)
+    return pieces.where("sequence_id IS NOT NULL").unionByName(again)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,8 +11,12 @@ from itertools import pairwise
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words remembered by one Python worker before it starts afresh; about 200 bytes each.
-REMEMBERED_WORDS = 1_000_000
+#: Memory for the words known to one Python worker, about; a full one starts afresh.
+REMEMBERED_BYTES = 120_000_000
+#: What a known word takes besides its characters and ids.
+WORD_BYTES = 180
+#: Longer words, and texts that are encoded whole, are not remembered.
+LONGEST_WORD = 40
 #: New words tokenised as one text, which takes little more than half the time.
 TOGETHER = 50
 
@@ -46,6 +50,7 @@ class WordTokenizer:
                     if (token.startswith("\u0120") if self.keeps_spaces else token.endswith("</w>"))]] = True
         self.starts: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
+        self.held = 0
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -53,18 +58,16 @@ class WordTokenizer:
     def _alone(self, texts: list[str]) -> list[bytes]:
         return [array("I", ids).tobytes() for ids in self._ids(texts)]
 
-    def _learn_starts(self, starts: list[str]) -> None:
-        if len(self.starts) > REMEMBERED_WORDS:
-            self.starts.clear()
+    def _learn_starts(self, starts: list[str]) -> list[str]:
         new = list(set(starts).difference(self.starts))
         self.starts.update(zip(new, self._alone(new)))
+        return new
 
-    def _learn_words(self, lists: list[list[str]]) -> None:
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
+    def _learn_words(self, lists: list[list[str]]) -> list[str]:
         before = " " if self.keeps_spaces else ""
         joined, alone = [], []
-        for word in set().union(*lists).difference(self.words):
+        new = list(set().union(*lists).difference(self.words))
+        for word in new:
             (joined if (word if self.keeps_spaces else word.isalpha()) else alone).append(word)
         groups = [joined[i: i + TOGETHER] for i in range(0, len(joined), TOGETHER)]
         for group, ids in zip(groups, self._ids([before + " ".join(group) for group in groups])):
@@ -77,6 +80,19 @@ class WordTokenizer:
             data = ids.tobytes()
             self.words.update(zip(group, [data[a:b] for a, b in pairwise(bounds)]))
         self.words.update(zip(alone, self._alone([before + word for word in alone])))
+        return new
+
+    def _forget(self, known: dict[str, bytes], new: list[str]) -> None:
+        """Keep only short words of those just learned, and none at all once they take too much memory."""
+        for word in new:
+            if len(word) > LONGEST_WORD:
+                del known[word]
+            else:
+                self.held += WORD_BYTES + len(word) + len(known[word])
+        if self.held > REMEMBERED_BYTES:
+            self.starts.clear()
+            self.words.clear()
+            self.held = 0
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null counts as empty."""
@@ -91,10 +107,13 @@ class WordTokenizer:
                 start, rest = "", text.split()
             starts.append(start)
             words.append(rest)
-        self._learn_starts(starts)
-        self._learn_words(words)
+        new_starts, new_words = self._learn_starts(starts), self._learn_words(words)
         ids_of = self.words.__getitem__
-        return [self.starts[start] + b"".join(map(ids_of, rest)) for start, rest in zip(starts, words)]
+        found = [self.starts[start] + b"".join(map(ids_of, rest)) for start, rest in zip(starts, words)]
+        # Measured one after the other: forgetting everything leaves nothing of the second list.
+        self._forget(self.starts, new_starts)
+        self._forget(self.words, [word for word in new_words if word in self.words])
+        return found
 
 
 @lru_cache(maxsize=2)

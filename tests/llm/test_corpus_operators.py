@@ -115,6 +115,28 @@ def test_packing_holds_every_token_once(docs, texts, no_docs):
     assert packing.pack_documents(no_docs, path, end_id=2).count() == 0
 
 
+def test_the_number_of_sequences_hardly_depends_on_the_partitions(spark):
+    rng = random.Random(4)
+    docs = spark.createDataFrame([(i, prose(rng, rng.randint(1, 200))) for i in range(400)], "doc_id long, text string")
+    path = tokenizer_path("byte_bpe_50k.json")
+    count = lambda parts: packing.pack_documents(docs.repartition(parts), path, end_id=2).groupBy("sequence_id") \
+        .agg(F.sum("length").alias("n")).agg(F.count("n"), F.sum("n")).first()
+    whole, tokens = count(1)
+    split, same = count(40)
+    assert same == tokens and whole <= tokens / 1024 + 3 and split <= whole + 3
+
+
+def test_a_tokenizer_remembers_short_words_only(monkeypatch):
+    from tablepipes.llm import token_ids
+    definition = open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8").read()
+    tokenizer, long = WordTokenizer(definition), "x1" * 500
+    samples = [long, f"a {long} b", f"a  b {long}", "a b c", None]
+    before = tokenizer.encode(samples)
+    assert max(map(len, [*tokenizer.words, *tokenizer.starts])) <= token_ids.LONGEST_WORD
+    monkeypatch.setattr(token_ids, "REMEMBERED_BYTES", 1)
+    assert tokenizer.encode(samples) == before and not tokenizer.words and not tokenizer.starts
+
+
 def test_bins_are_nearly_full():
     rng = random.Random(1)
     sizes = [min(1024, int(rng.expovariate(1 / 400)) + 1) for _ in range(3000)]
@@ -320,13 +342,14 @@ def test_languages_of_unseen_texts(spark, no_docs):
     of = {"aa": ["the", "ing", "and", "sh"], "bb": ["ück", "sch", "ein", "en"], "cc": ["ción", "os", "la", "que"]}
     word = lambda lang: "".join(rng.choices(of[lang], k=3))
     rows = [(i, " ".join(word(lang) for _ in range(30)), lang) for i, lang in enumerate([*of] * 20)]
-    docs = spark.createDataFrame([*rows, (90, None, "aa"), (91, "12 - 3", None), (92, word("bb") * 30, None)],
+    docs = spark.createDataFrame([*rows, (90, None, "aa"), (91, "12 - 3", None), (92, word("bb") * 30, None),
+                                  (93, "\u00bd \u00b2", None)],
                                  "doc_id long, text string, lang string")
     pieces = language_id.vocabulary_pieces(tokenizer_path("piece_bpe_32k.model"))
     languages, chances = language_id.learn_languages(docs.where("doc_id < 30"), pieces)
     found = {r.doc_id: r for r in language_id.predict_languages(docs.drop("lang"), languages, chances, pieces).collect()}
     assert all(found[i].lang_pred == lang and 0 <= found[i].score <= 1 for i, _, lang in rows)
-    assert (found[90].lang_pred, found[91].lang_pred, found[92].lang_pred) == ("und", "und", "bb")
+    assert [found[i].lang_pred for i in (90, 91, 92, 93)] == ["und", "und", "bb", "und"]
     languages, chances = language_id.learn_languages(no_docs.withColumn("lang", F.lit(None).cast("string")), pieces)
     assert {r.lang_pred for r in language_id.predict_languages(docs, languages, chances, pieces).collect()} == {"und"}
 
