@@ -11,10 +11,10 @@ from itertools import pairwise
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Memory for the words known to one Python worker, about; a full one starts afresh.
-REMEMBERED_BYTES = 120_000_000
-#: What a known word takes besides its characters and ids.
-WORD_BYTES = 180
+#: Memory for the words known to one Python worker, about.  A full one learns no more: the common words come first.
+REMEMBERED_BYTES = 150_000_000
+#: What a known word takes with its ids, on average.
+WORD_BYTES = 220
 #: Longer words, and texts that are encoded whole, are not remembered.
 LONGEST_WORD = 40
 #: New words tokenised as one text, which takes little more than half the time.
@@ -83,16 +83,11 @@ class WordTokenizer:
         return new
 
     def _forget(self, known: dict[str, bytes], new: list[str]) -> None:
-        """Keep only short words of those just learned, and none at all once they take too much memory."""
-        for word in new:
-            if len(word) > LONGEST_WORD:
-                del known[word]
-            else:
-                self.held += WORD_BYTES + len(word) + len(known[word])
-        if self.held > REMEMBERED_BYTES:
-            self.starts.clear()
-            self.words.clear()
-            self.held = 0
+        """Keep only short words of those just learned, and none once the known ones take too much memory."""
+        full = self.held > REMEMBERED_BYTES
+        for word in new if full else [word for word in new if len(word) > LONGEST_WORD]:
+            del known[word]
+        self.held += 0 if full else WORD_BYTES * len(new)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; null counts as empty."""
@@ -110,9 +105,8 @@ class WordTokenizer:
         new_starts, new_words = self._learn_starts(starts), self._learn_words(words)
         ids_of = self.words.__getitem__
         found = [self.starts[start] + b"".join(map(ids_of, rest)) for start, rest in zip(starts, words)]
-        # Measured one after the other: forgetting everything leaves nothing of the second list.
         self._forget(self.starts, new_starts)
-        self._forget(self.words, [word for word in new_words if word in self.words])
+        self._forget(self.words, new_words)
         return found
 
 

@@ -134,7 +134,8 @@ def test_a_tokenizer_remembers_short_words_only(monkeypatch):
     before = tokenizer.encode(samples)
     assert max(map(len, [*tokenizer.words, *tokenizer.starts])) <= token_ids.LONGEST_WORD
     monkeypatch.setattr(token_ids, "REMEMBERED_BYTES", 1)
-    assert tokenizer.encode(samples) == before and not tokenizer.words and not tokenizer.starts
+    known = {*tokenizer.words}
+    assert tokenizer.encode(["new words", *samples])[1:] == before and known == {*tokenizer.words}
 
 
 def test_bins_are_nearly_full():
