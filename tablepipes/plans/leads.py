@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablepipes.operators.checksums import differing_buckets
 from tablepipes.operators.dedupe import keep_first
 from tablepipes.session import scratch_path
 from tablepipes.sinks.writers import (
@@ -130,13 +131,20 @@ def high_value_leads(spark: SparkSession, folder: str, destination: JdbcTarget |
     return read_table_at(spark, destination)
 
 
-def lead_count_reconciliation(spark: SparkSession, folder: str,
-                              copy: JdbcTarget | str = "high_value_leads") -> DataFrame:
-    """Counts of the lead source and its high-value copy, after refreshing the copy."""
-    copied = high_value_leads(spark, folder, copy)
+def lead_count_reconciliation(spark: SparkSession, folder: str, copy: JdbcTarget | str | None = None) -> DataFrame:
+    """Counts of the lead source and its high-value copy.
+
+    An existing ``copy`` is read as it is; without one a new copy is made.
+    """
+    copied = high_value_leads(spark, folder) if copy is None else read_table_at(spark, copy)
     return reconcile_counts(read_leads(spark, folder), copied)
 
 
+def stale_lead_copies(spark: SparkSession, folder: str, copy: JdbcTarget | str) -> DataFrame:
+    """Groups of e-mail addresses whose leads differ between the source and its high-value copy; none if it is true."""
+    return differing_buckets(high_value(read_leads(spark, folder)), read_table_at(spark, copy), ["EMAIL"])
+
+
 def leads_by_email(spark: SparkSession, folder: str) -> DataFrame:
     return group_by_email(read_leads(spark, folder))
 
