@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
