@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablepipes.functions.columns import calendar_date, mask_characters
 from tablepipes.session import scratch_path
@@ -23,6 +24,7 @@ from tablepipes.sinks.writers import (
     stored_table,
     write_parquet,
 )
+from tablepipes.sources.databases import read_in_ranges
 
 # Declared schema of the customer source: whole numbers for the ids, balance
 # and points, text for everything else.
@@ -40,10 +42,12 @@ MASKED_COLUMNS = ["first_name", "last_name", "ip_address", "phone_number", "emai
 BLANK_PATTERN = r"^[ \t\r\n]*\z"
 
 
-def read_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer source read with its declared schema."""
+def read_customers(spark: SparkSession, source: JdbcTarget | str) -> DataFrame:
+    """The customer table, from a database or a folder, with its declared schema."""
     ddl = ", ".join(f"`{c}` {t}" for c, t in CUSTOMER_SCHEMA)
-    return spark.read.schema(ddl).parquet(f"{folder.rstrip('/')}/customer_pii.parquet")
+    if isinstance(source, JdbcTarget):
+        return read_in_ranges(spark, source, "id").to(StructType.fromDDL(ddl))
+    return spark.read.schema(ddl).parquet(f"{source.rstrip('/')}/customer_pii.parquet")
 
 
 def mask_pii(customers: DataFrame, columns: list[str] = MASKED_COLUMNS) -> DataFrame:
@@ -97,11 +101,11 @@ def load_customer_records(spark: SparkSession, folder: str, destination: JdbcTar
     return read_table_at(spark, destination)
 
 
-def mask_customer_pii(spark: SparkSession, folder: str, database: JdbcTarget | str = "customers_masked_db",
+def mask_customer_pii(spark: SparkSession, source: JdbcTarget | str, database: JdbcTarget | str = "customers_masked_db",
                       catalog_table: str = "customers_masked", export_root: str | None = None) -> DataFrame:
-    """Mask the customer table, replace the database table, write Parquet and (re)create its catalog table."""
+    """Mask the customer table of a database or folder, replace the database table, write Parquet and (re)create its catalog table."""
     root = export_root or scratch_path(spark, "customers_masked")
-    masked = mask_pii(read_customers(spark, folder))
+    masked = mask_pii(read_customers(spark, source))
     write_parquet(masked, f"{root}/parquet")
     exported = spark.read.parquet(f"{root}/parquet")
     replace_table(exported, database, f"{root}/database" if isinstance(database, str) else None)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablepipes.operators.checksums import differing_buckets
 from tablepipes.operators.dedupe import keep_first
@@ -23,6 +24,7 @@ from tablepipes.sinks.writers import (
     write_jsonl,
     write_parquet,
 )
+from tablepipes.sources.databases import read_in_ranges
 from tablepipes.tables import read_table
 
 LEAD_SCHEMA = ("FIRST_NAME string, LAST_NAME string, COMPANY_NAME string, ADDRESS string, CITY string, "
@@ -35,9 +37,11 @@ PREVIEW_ORDER = ["LAST_NAME", "FIRST_NAME", "EMAIL"]
 BOOTH_DROPPED = "favorite_color"
 
 
-def read_leads(spark: SparkSession, folder: str) -> DataFrame:
-    """The lead table read with its declared schema (names and types fixed, not inferred)."""
-    return spark.read.schema(LEAD_SCHEMA).parquet(f"{folder.rstrip('/')}/leads.parquet")
+def read_leads(spark: SparkSession, source: JdbcTarget | str) -> DataFrame:
+    """The lead table, from a database or a folder, with its declared schema (names and types fixed, not inferred)."""
+    if isinstance(source, JdbcTarget):
+        return read_in_ranges(spark, source, "DEAL_VALUE").to(StructType.fromDDL(LEAD_SCHEMA))
+    return spark.read.schema(LEAD_SCHEMA).parquet(f"{source.rstrip('/')}/leads.parquet")
 
 
 def contacts(leads: DataFrame) -> DataFrame:
@@ -50,8 +54,8 @@ def high_value(leads: DataFrame, minimum: int = HIGH_VALUE_MIN) -> DataFrame:
 
 
 def email_key(email: Column) -> Column:
-    """E-mail with surrounding white space removed and letters lower-cased."""
-    return F.lower(F.regexp_replace(email, r"^\s+|\s+$", ""))
+    """E-mail in lower case, without the spaces, tabs and line ends around it."""
+    return F.lower(F.btrim(email, F.lit(" \t\r\n")))
 
 
 def one_lead_per_email(leads: DataFrame) -> DataFrame:
@@ -122,12 +126,12 @@ def export_leads_catalog(spark: SparkSession, folder: str, location: str | None
     return spark.table(table)
 
 
-def high_value_leads(spark: SparkSession, folder: str, destination: JdbcTarget | str = "high_value_leads",
+def high_value_leads(spark: SparkSession, source: JdbcTarget | str, destination: JdbcTarget | str = "high_value_leads",
                      path: str | None = None) -> DataFrame:
-    """Replace the destination table with the high-value leads and return its contents."""
+    """Replace the destination table with the high-value leads of a database table or folder; return its contents."""
     if isinstance(destination, str):
         path = path or scratch_path(spark, destination)
-    replace_table(high_value(read_leads(spark, folder)), destination, path)
+    replace_table(high_value(read_leads(spark, source)), destination, path)
     return read_table_at(spark, destination)
 
 

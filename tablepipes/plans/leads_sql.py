@@ -13,7 +13,7 @@ SELECT (SELECT count(*) FROM leads) AS source_rows,
        (SELECT count(*) FROM leads) - (SELECT count(*) FROM leads WHERE DEAL_VALUE >= 4000) AS difference"""
 
 LEADS_BY_EMAIL = """
-SELECT lower(regexp_replace(EMAIL, '^\\s+|\\s+$', '', 'g')) AS email_key, count(*) AS lead_rows,
+SELECT lower(trim(EMAIL, ' \t\r\n')) AS email_key, count(*) AS lead_rows,
   count(DISTINCT (FIRST_NAME, LAST_NAME, COMPANY_NAME, ADDRESS, CITY, COUNTY, POSTAL, PHONE1, PHONE2, EMAIL, WEB,
                   DEAL_VALUE)) AS distinct_rows,
   max(DEAL_VALUE) AS max_deal_value

@@ -123,6 +123,11 @@ class JdbcTarget:
     table: str
     properties: dict = field(default_factory=dict)
 
+    def quoted(self, column: str) -> str:
+        """A column's name as the database's SQL writes it, with upper and lower case kept."""
+        mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
+        return f"{mark}{column.replace(mark, 2 * mark)}{mark}"
+
 
 def write_jdbc(df: DataFrame, target: JdbcTarget, mode: str = "append", num_partitions: int | None = None) -> None:
     """Write to a database table: ``append`` (creating it when absent) or ``overwrite`` to replace it.
