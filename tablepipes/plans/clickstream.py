@@ -17,9 +17,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablepipes.functions.columns import duration_text, micros_since_epoch, utc_instant, whole_seconds
+from tablepipes.functions.columns import duration_text, utc_instant, whole_seconds
 from tablepipes.operators.sessions import Measure, merge_pieces, session_pieces, sessionize
 from tablepipes.session import scratch_path
+from tablepipes.sinks.compaction import FILE_BYTES, merge_small_files
 from tablepipes.sinks.writers import JdbcTarget, read_table_at, replace_table, stored_table
 from tablepipes.sources.log_files import (
     host_of,
@@ -38,7 +39,7 @@ SESSIONIZED_COLUMNS = ["log_file", "line_no", "user_id", "event_id", "timestamp"
 SESSION_GAP_MINUTES = 30
 HISTORY_COLUMNS = [*TIMELINE_COLUMNS, "batch_time"]
 HISTORY_SCHEMA = ("log_file string, line_no bigint, message string, timestamp timestamp_ntz, event_id string, "
-                  "user_id string, user_action string, time_pretty string, batch_time timestamp_ntz, _batch bigint")
+                  "user_id string, user_action string, time_pretty string, batch_time timestamp_ntz, _day date")
 
 
 # ---------------------------------------------------------------- transforms
@@ -256,19 +257,30 @@ def daily_purchase_revenue(lines: DataFrame) -> DataFrame:
 
 
 def append_event_batches(lines: DataFrame, history_path: str) -> None:
-    """Normalize lines and append them to the history, one batch per file modification time.
+    """Normalize lines and append them to the history, in one partition for each day of the files' times.
 
     Rows are only ever added.  A line that the history already holds is not
-    added again, so a batch may be replayed, or come in several runs.
-    Repeated events on different lines stay repeated.
+    added again, so a batch may be replayed, or come in several runs.  Only
+    the days of the given lines are looked up.  Repeated events on different
+    lines stay repeated.
     """
     parsed = parse_log_lines_flagged(lines, extra_cols=("modified_at",), valid_only=True)
-    events = timeline_from_parsed(parsed, extra_cols=("modified_at",)) \
-        .withColumnRenamed("modified_at", "batch_time") \
-        .withColumn("_batch", micros_since_epoch(F.col("batch_time")))
-    held = read_or_empty(lines.sparkSession, history_path, HISTORY_SCHEMA).select("_batch", "log_file", "line_no")
-    events.join(held, ["_batch", "log_file", "line_no"], "left_anti") \
-        .write.mode("append").partitionBy("_batch").parquet(history_path)
+    day = F.to_date("batch_time").alias("_day")
+    events = timeline_from_parsed(parsed, extra_cols=("modified_at",)).withColumnRenamed("modified_at", "batch_time") \
+        .select("*", day)
+    days = [row[0] for row in lines.select(F.to_date("modified_at")).distinct().collect()]
+    held = read_or_empty(lines.sparkSession, history_path, HISTORY_SCHEMA).where(F.col("_day").isin(days)) \
+        .select("_day", "batch_time", "log_file", "line_no")
+    events.join(held, ["_day", "batch_time", "log_file", "line_no"], "left_anti") \
+        .write.mode("append").partitionBy("_day").parquet(history_path)
+
+
+def merge_event_batches(spark: SparkSession, history_path: str, file_bytes: int = FILE_BYTES) -> int:
+    """Merge the files that small batches left in the history, day by day; replays still add nothing.
+
+    Returns the days that were rewritten.  No batch may be appended meanwhile.
+    """
+    return merge_small_files(spark, history_path, HISTORY_SCHEMA, "_day", file_bytes)
 
 
 def read_event_history(spark: SparkSession, history_path: str) -> DataFrame:
@@ -380,9 +392,10 @@ def purchase_revenue_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_event_history(spark: SparkSession, folder: str, history_path: str | None = None) -> DataFrame:
-    """Append every file-time batch of the log lines to the history and return the history."""
+    """Append every file-time batch of the log lines to the history, merge its small files, and return the history."""
     path = history_path or scratch_path(spark, "event_history")
     append_event_batches(_lines(spark, folder), path)
+    merge_event_batches(spark, path)
     return read_event_history(spark, path)
 
 
