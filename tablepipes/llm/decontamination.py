@@ -3,7 +3,8 @@
 An item of ``m`` characters with at most ``e`` edits still shares at least
 ``m + 1 - q * (e + 1)`` of its q-grams with the text, all near one diagonal.
 So shared q-grams are counted in overlapping bands of diagonals, and only
-bands that reach that number are aligned.
+bands that reach that number are aligned.  Items of fewer than ``GRAM``
+characters have no q-gram and no room for edits; they are looked up whole.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablepipes.llm.batches import in_slices, to_batch
-from tablepipes.llm.characters import folded
+from tablepipes.llm.characters import GAP, folded
 from tablepipes.llm.selection import without_documents
 from tablepipes.tables import read_table
 
@@ -49,9 +50,13 @@ class PassageIndex:
 
     def __init__(self, items: list[tuple[int | None, str | None]], edits: float = EDITS):
         self.ids, self.items = [], []
+        #: Items without a q-gram, by their characters.
+        self.short: dict[bytes, list[int | None]] = {}
         for item_id, text in items:
             codes = folded(text)[0][1:-1]
-            if len(codes) >= GRAM:
+            if 0 < len(codes) < GRAM:
+                self.short.setdefault(codes.tobytes(), []).append(item_id)
+            elif len(codes):
                 self.ids.append(item_id)
                 self.items.append(codes)
         lengths = np.array([len(codes) for codes in self.items], np.int64)
@@ -94,12 +99,24 @@ class PassageIndex:
         enough = counts >= self.needed[item]
         return [(int(i), int(b * (self.edits[i] + 1) - len(codes))) for i, b in zip(item[enough], band[enough])]
 
+    def _short_items(self, codes: np.ndarray) -> Iterator[tuple[int | None, int, int]]:
+        """Short items that stand in a text as whole words, with their bounds in ``codes``."""
+        gaps = np.flatnonzero(codes == GAP)
+        for words in range(1, min(GRAM // 2, len(gaps) - 1) + 1):
+            begins, ends = gaps[:-words] + 1, gaps[words:]
+            few = ends - begins < GRAM
+            for begin, end in zip(begins[few].tolist(), ends[few].tolist()):
+                for item_id in self.short.get(codes[begin:end].tobytes(), ()):
+                    yield item_id, begin, end
+
     def search(self, text: str | None) -> list[tuple[int | None, int, int, int]]:
         """Each item found: its id, the first and last character's positions (end exclusive), and the edits."""
         codes, positions = folded(text)
+        found = [(item_id, int(positions[begin]), int(positions[end - 1]) + 1, 0)
+                 for item_id, begin, end in self._short_items(codes)] if self.short else []
         if len(codes) < GRAM or not self.items:
-            return []
-        found, last = [], {}
+            return found
+        last = {}
         for i, diagonal in self._bands(codes):
             edits, begin, end = aligned(self.items[i], codes, diagonal, 2 * int(self.edits[i]) + 2, int(self.edits[i]))
             if edits <= self.edits[i] and begin >= last.get(i, 0):
@@ -150,8 +167,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """One row per benchmark passage in a document: ``doc_id, item_id, begin, end, edits``.
 
     Case, punctuation and white space do not count.  ``begin`` and ``end``
-    are character positions in the document's text.  Null and empty texts
-    contain nothing; items of under eight characters are not searched.  Rows
+    are character positions in the document's text.  Items of fewer than eight
+    letters, digits and gaps between words are found as whole words, without
+    edits.  Null and empty texts, and items without a letter or digit, are
+    never found.  Rows
     that repeat an id each report their own passages.  Other columns are
     ignored.
     """

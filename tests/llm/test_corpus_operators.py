@@ -178,7 +178,7 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 def test_edited_benchmark_passages_are_found(spark, no_docs):
     rng = random.Random(3)
     items = {i: prose(rng, 30) for i in range(12)}
-    benchmark = spark.createDataFrame([*items.items(), (50, None), (51, "short")], "item_id long, text string")
+    benchmark = spark.createDataFrame([*items.items(), (50, None), (51, "SHORT")], "item_id long, text string")
     rows = {i: f"{prose(rng, 40)}, {edited(rng, item, len(item) // 14).upper()}! {prose(rng, 9)}" for i, item in items.items()}
     clean = {100 + i: prose(rng, 200) for i in range(10)} | {200: None, 201: ""}
     docs = spark.createDataFrame([*rows.items(), *clean.items()], "doc_id long, text string")
@@ -337,6 +337,15 @@ def test_conversations_are_read_back_from_their_format(spark):
     assert trained == [hostile, "bye\n"] and examples[1].text.startswith(examples[0].text)
 
 
+def test_short_benchmark_items_are_found_as_whole_words():
+    index = decontamination.PassageIndex([(1, "42 + 1"), (2, "Sevenly"), (3, "eightful"), (4, "?!"), (5, None), (6, "42")])
+    found = lambda text: sorted((i, text[begin:end]) for i, begin, end, _ in index.search(text))
+    assert found("is 42+1 so") == [(1, "42+1"), (6, "42")]
+    assert found("42") == [(6, "42")]
+    assert found("a sevenly, eightful day; sevenly") == [(2, "sevenly"), (2, "sevenly"), (3, "eightful")]
+    assert found("142 1 unsevenly ?!") == found("") == index.search(None) == []
+
+
 def test_languages_of_unseen_texts(spark, no_docs):
     rng = random.Random(2)
     of = {"aa": ["the", "ing", "and", "sh"], "bb": ["ück", "sch", "ein", "en"], "cc": ["ción", "os", "la", "que"]}
