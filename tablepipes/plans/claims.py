@@ -202,15 +202,16 @@ def merge_current(current: DataFrame | None, history_rows: DataFrame) -> DataFra
 
     Merging batch by batch gives the same table as one merge of the whole
     history, since both keep the latest version and the earliest load date.
+    A date that is loaded again, corrected, replaces the rows of that date.
     """
     incoming = history_rows.filter(F.col("claim_reference").isNotNull()) \
         .withColumn("first_loaded", F.col("date_loaded"))
-    rows = incoming.select(*CURRENT_COLUMNS)
+    rows = incoming.select(*CURRENT_COLUMNS, F.lit(1).alias("_run"))
     if current is not None:
-        rows = current.select(*CURRENT_COLUMNS).unionByName(rows)
+        rows = current.select(*CURRENT_COLUMNS, F.lit(0).alias("_run")).unionByName(rows)
     others = [c for c in CURRENT_COLUMNS if c not in CLAIM_KEY and c != "first_loaded"]
     agg = rows.groupBy(*CLAIM_KEY).agg(
-        F.max_by(F.struct(*others), "date_loaded").alias("_row"),
+        F.max_by(F.struct(*others), F.struct("date_loaded", "_run")).alias("_row"),
         F.min("first_loaded").alias("first_loaded"))
     return agg.select(*CLAIM_KEY, *[F.col(f"_row.{c}").alias(c) for c in others], "first_loaded")
 

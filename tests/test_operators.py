@@ -170,6 +170,9 @@ def test_current_claims_merge_keeps_latest_and_first_load(spark):
         got = {(r.policy_number, r.claim_reference): (r.claim_status, r.date_loaded.day, r.first_loaded.day)
                for r in table.collect()}
         assert got == {("P1", "C1"): ("Closed", 2, 1), (None, "C2"): ("Pending", 2, 1)}
+    for last in ("Closed", "Open"):  # the last date is loaded again
+        again = merge_current(stepwise, spark.createDataFrame([row("P1", "C1", last, 2)], schema))
+        assert again.where("policy_number = 'P1'").first().claim_status == last
 
 
 def test_status_delta_is_zero_without_a_previous_snapshot(spark):
