@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablepipes.functions.columns import parse_flag
 from tablepipes.operators.dedupe import keep_first
 from tablepipes.session import cut_lineage, scratch_path
+from tablepipes.sinks.keyed_tables import merge_into_table
 from tablepipes.sinks.writers import (
     JdbcTarget,
     overwrite_partitions,
@@ -328,29 +329,11 @@ def claims_history_append(spark: SparkSession, folder: str, history_path: str |
 def upsert_current_claims(spark: SparkSession, folder: str, current_path: str | None = None) -> DataFrame:
     """Merge the claims history into the current claims table at ``current_path`` and return the table.
 
-    An existing current table is merged with the history (the latest load
-    of a key wins, its first load is kept); the result is written as a new
-    version beside it, so the table being read is never overwritten.
+    The latest load of a key wins, its first load date is kept.
     """
     path = current_path or scratch_path(spark, "current_claims")
-    history = claims_history_append(spark, folder)
-    versions = sorted(v for v in _list_versions(spark, path))
-    current = spark.read.parquet(f"{path}/{versions[-1]}") if versions else None
-    next_version = f"v{(int(versions[-1][1:]) + 1) if versions else 0:06d}"
-    write_parquet(merge_current(current, history), f"{path}/{next_version}")
-    return spark.read.parquet(f"{path}/{next_version}")
-
-
-def _list_versions(spark: SparkSession, path: str) -> list[str]:
-    """Names of the committed ``v<n>`` folders under ``path`` (none when it does not exist)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return []
-    names = [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
-    return [n for n in names if n.startswith("v") and n[1:].isdigit()
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS"))]
+    history = claims_history_append(spark, folder).filter(F.col("claim_reference").isNotNull())
+    return merge_into_table(path, merge_current(None, history).schema, history, CLAIM_KEY, merge_current)
 
 
 def claims_lakehouse_export(spark: SparkSession, folder: str, export_root: str | None = None,

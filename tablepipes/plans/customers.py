@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablepipes.functions.columns import any_differs, ntz_literal
 from tablepipes.session import scratch_path
+from tablepipes.sinks.keyed_tables import merge_into_table
 from tablepipes.sinks.writers import JdbcTarget, register_external_table, replace_table, write_parquet
 from tablepipes.sources.snapshots import select_snapshot
 from tablepipes.tables import read_or_empty, read_table
@@ -25,6 +27,8 @@ CUSTOMER_COLUMNS = [KEY, *PAYLOAD]
 CDC_COLUMNS = [*CUSTOMER_COLUMNS, "OPERATION", "DATA_CHANGE_DATETIME"]
 CDC_SCHEMA = ("SEQ bigint, FIRST string, LAST string, AGE bigint, STATE string, ZIP string, OPERATION string, "
               "DATA_CHANGE_DATETIME timestamp_ntz")
+CURRENT_SCHEMA = ("SEQ bigint, FIRST string, LAST string, AGE bigint, STATE string, ZIP string, "
+                  "last_changed timestamp_ntz, deleted boolean")
 
 
 def _paired_steps(snapshots: DataFrame, null_safe: bool = True) -> DataFrame:
@@ -212,18 +216,15 @@ def snapshot_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame
 
 
 def merge_customer_changes(spark: SparkSession, folder: str, target_root: str | None = None) -> DataFrame:
-    """Merge each step's changes into a current table, one materialised version per step."""
+    """Merge the changes of each snapshot into a table of current customers, step by step."""
     snapshots = _snapshots(spark, folder)
     root = target_root or scratch_path(spark, "current_customers")
     log_path = f"{root}/log"
     write_parquet(change_log(snapshots), log_path, partition_by=["DATA_CHANGE_DATETIME"])
     log = spark.read.schema(CDC_SCHEMA).parquet(log_path)
-    step_times = [r[0] for r in snapshots.select("taken_at").distinct().orderBy("taken_at").collect()]
-    target = spark.createDataFrame([], "SEQ bigint, FIRST string, LAST string, AGE bigint, STATE string, "
-                                       "ZIP string, last_changed timestamp_ntz, deleted boolean")
-    for i, t in enumerate(step_times):
-        merged = merge_changes(target, log.filter(F.col("DATA_CHANGE_DATETIME") == ntz_literal(t)))
-        version_path = f"{root}/current/v{i:05d}"
-        write_parquet(merged, version_path)
-        target = spark.read.parquet(version_path)
-    return target.filter("NOT deleted").drop("deleted")
+    schema = StructType.fromDDL(CURRENT_SCHEMA)
+    table = spark.createDataFrame([], schema)
+    for (time,) in snapshots.select("taken_at").distinct().orderBy("taken_at").collect():
+        changes = log.filter(F.col("DATA_CHANGE_DATETIME") == ntz_literal(time))
+        table = merge_into_table(f"{root}/current", schema, changes, ["SEQ"], merge_changes)
+    return table.filter("NOT deleted").drop("deleted")
