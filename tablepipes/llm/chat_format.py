@@ -1,17 +1,19 @@
 """Training examples from conversations: one for each reply, with all turns before it as context.
 
-Every example is a beginning of its conversation's formatted text: it ends
-with the reply that it teaches, and only that reply is trained.  So the text
-is kept once, turn by turn, and an example is the position where it ends with
-the span of its reply.  This grows with the turns of a conversation, not with
-their square, and a conversation of any length streams through one task.
+Turns are formatted first.  Then every reply is written out as an example of
+its own: the conversation's text up to the end of that reply, of which only the
+reply is trained.  Contexts repeat, so the examples of a conversation grow with
+the square of its turns.  They are made one after another where the turns are
+read, and never held or moved together.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +24,11 @@ from tablepipes.llm.batches import in_slices, to_batch
 START, END = "<|im_start|>", "<|im_end|>"
 TRAINED_ROLE = "assistant"
 
+#: Characters of examples returned at once.
+BATCH_CHARS = 1_000_000
+
+EXAMPLES = pa.schema([("conv_id", pa.int64()), ("example", pa.int64()), ("text", pa.string()),
+                      ("loss_begin", pa.int64()), ("loss_end", pa.int64())])
 DIGESTS = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
                      ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
 
@@ -61,49 +68,70 @@ def format_turns(turns: DataFrame) -> DataFrame:
                 F.when(reply, begin + F.col("head") + F.col("size")).alias("loss_end"))
 
 
-def example_texts(formatted: DataFrame) -> DataFrame:
+def _rows(batches: Iterable[pa.RecordBatch], at_once: int) -> Iterator[tuple]:
+    return (row for columns in in_slices(batches, at_once) for row in zip(*columns))
+
+
+def example_texts(formatted: DataFrame, unanswered: bool = False) -> DataFrame:
     """Each example written out in full: ``conv_id, example, text, loss_begin, loss_end``.
 
-    The contexts repeat, so this grows with the square of a conversation's
-    turns; use it on conversations that are short enough to train on.
+    ``formatted`` is the result of :func:`format_turns`.  A conversation's
+    examples follow each other in one partition.  With ``unanswered``, one that
+    does not end with a reply has its whole text as a last row, which trains
+    nothing: its other columns are null.
     """
-    so_far = Window.partitionBy("conv_id").orderBy("nth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return formatted.withColumn("text", F.array_join(F.collect_list("formatted").over(so_far), "")) \
-        .where("example IS NOT NULL").select("conv_id", "example", "text", "loss_begin", "loss_end")
+    def written(turns: Iterator[tuple]) -> Iterator[tuple]:
+        for conv_id, conversation in groupby(turns, itemgetter(0)):
+            text = ""
+            for _, formatted_turn, example, loss_begin, loss_end in conversation:
+                text += formatted_turn
+                if example is not None:
+                    yield conv_id, example, text, loss_begin, loss_end
+            if unanswered and example is None:
+                yield conv_id, None, text, None, None
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, chars = [], 0
+        for row in written(_rows(batches, 1000)):
+            rows.append(row)
+            chars += len(row[2])
+            if chars >= BATCH_CHARS:
+                yield to_batch(rows, EXAMPLES)
+                rows, chars = [], 0
+        if rows:
+            yield to_batch(rows, EXAMPLES)
+
+    return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "nth") \
+        .select("conv_id", "formatted", "example", "loss_begin", "loss_end") \
+        .mapInArrow(run, "conv_id long, example long, text string, loss_begin long, loss_end long")
+
+
+def turns_of(text: str) -> list[list[str]]:
+    """Role and text of each turn of a formatted text."""
+    turns = text[len(START): -len(END) - 1].split(f"{END}\n{START}")
+    return [[unescaped(part) for part in turn.split("\n", 1)] for turn in turns]
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def result() -> pa.RecordBatch:
-        return to_batch([(conv, turns, all_turns.hexdigest(), loss_chars, loss.hexdigest(), chars)], DIGESTS)
-
-    conv, turns = None, 0
-    for columns in in_slices(batches, 1000):
-        for conv_id, formatted, begin, loss_begin, loss_end in zip(*columns):
-            if turns and conv_id != conv:
-                yield result()
-                turns = 0
-            if not turns:
-                conv, chars, loss_chars = conv_id, 0, 0
-                all_turns, loss = hashlib.sha256(), hashlib.sha256()
-            role, text = formatted[len(START): -len(END) - 1].split("\n", 1)
-            all_turns.update(f"{unescaped(role)}\n{unescaped(text)}\n".encode())
+    for conv_id, examples in groupby(_rows(batches, 10), itemgetter(0)):
+        loss, loss_chars = hashlib.sha256(), 0
+        for _, _, text, loss_begin, loss_end in examples:
             if loss_begin is not None:
-                trained = unescaped(formatted[loss_begin - begin: loss_end - begin])
+                trained = unescaped(text[loss_begin:loss_end])
                 loss.update(trained.encode())
                 loss_chars += len(trained)
-            turns += 1
-            chars += len(formatted)
-    if turns:
-        yield result()
+        turns = turns_of(text)  # the last row holds the whole conversation
+        said = hashlib.sha256("".join(f"{role}\n{words}\n" for role, words in turns).encode())
+        yield to_batch([(conv_id, len(turns), said.hexdigest(), loss_chars, loss.hexdigest(), len(text))], DIGESTS)
 
 
 def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """What each conversation says and teaches, read back from its formatted turns.
+    """What each conversation says and teaches, read back from its written examples.
 
     ``turns_sha256`` covers role and text of all turns, each followed by a
-    line feed; ``loss_sha256`` and ``loss_chars`` cover the trained text.
+    line feed; ``loss_sha256`` and ``loss_chars`` cover the trained text of
+    each example; ``formatted_chars`` is the length of the whole conversation.
     """
-    return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "nth") \
-        .select("conv_id", "formatted", "begin", "loss_begin", "loss_end") \
+    return example_texts(formatted, unanswered=True) \
         .mapInArrow(_digests, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, "
                               "loss_sha256 string, formatted_chars long")

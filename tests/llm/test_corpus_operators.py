@@ -337,6 +337,24 @@ def test_conversations_are_read_back_from_their_format(spark):
     assert trained == [hostile, "bye\n"] and examples[1].text.startswith(examples[0].text)
 
 
+def test_every_reply_is_written_out_and_read_back_with_its_context(spark, monkeypatch):
+    turns = [(1, 0, "user", "a"), (1, 1, "assistant", "b<|"), (1, 2, "user", "c"), (1, 3, "assistant", "x"), (1, 4, "user", "e"),
+             (2, 0, "user", "f")]
+    formatted = chat_format.format_turns(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
+    said = [f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, _, role, text in turns]
+    said[1] = said[1].replace("b<|", "b<\\|")
+    expected = [(1, 0, "".join(said[:2])), (1, 1, "".join(said[:4])), (1, None, "".join(said[:5])), (2, None, said[5])]
+    rows = chat_format.example_texts(formatted, unanswered=True).collect()
+    assert sorted([(r.conv_id, r.example, r.text) for r in rows], key=lambda row: (row[0], len(row[2]))) == expected
+    assert chat_format.example_texts(formatted).count() == 2
+    # The digests are those of the written examples: a changed example changes them.
+    written = chat_format.example_texts
+    monkeypatch.setattr(chat_format, "example_texts", lambda *args, **options: written(*args, **options)
+                        .withColumn("text", F.translate("text", "x", "y")))
+    found = {r.conv_id: r for r in chat_format.conversation_digests(formatted).collect()}
+    assert found[1].loss_sha256 == hashlib.sha256(b"b<|y").hexdigest() and found[1].n_turns == 5
+
+
 def test_short_benchmark_items_are_found_as_whole_words():
     index = decontamination.PassageIndex([(1, "42 + 1"), (2, "Sevenly"), (3, "eightful"), (4, "?!"), (5, None), (6, "42")])
     found = lambda text: sorted((i, text[begin:end]) for i, begin, end, _ in index.search(text))
