@@ -46,3 +46,25 @@ def test_only_what_changed_is_enriched_again(spark, tmp_path, monkeypatch):
             assert found.columns == expected.columns
             assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
     assert enriched_dates == [{1}, {2}, {1, 2, 3}, {1, 2, 3}, {1, 3}]
+
+
+def test_a_batch_lists_only_the_dates_it_needs(spark, tmp_path, monkeypatch):
+    root, listed = str(tmp_path / "job"), []
+    read = claims.read_partitions
+    monkeypatch.setattr(claims, "read_partitions", lambda *args: listed.append(read(*args)) or listed[-1])
+    table, last = spark.createDataFrame([policy("P1", "b1")], POLICIES), None
+    for day in (1, 2, 3):
+        listed.clear()
+        mails = spark.createDataFrame([mail(day, day, f"P1,C{day},Open,1,,own")], MAILS)
+        last = claims_refresh.refresh_batch(mails, lambda: table, root, day, last_policies=last)
+        files = {file for rows in listed for file in rows.inputFiles()}
+        assert files and all(f"=2025-06-0{day}/" in file for file in files)
+    assert claims_refresh.subset_table(spark, root).count() == 3
+    assert claims.read_history(spark, f"{root}/history", []).count() == 0
+
+
+def test_an_attachment_that_comes_again_is_archived_once(spark, tmp_path):
+    path = str(tmp_path / "history")
+    for _ in range(2):
+        claims.append_batches(spark.createDataFrame([mail(1, 1, "P1,C1,Open,1,,own")], MAILS), path)
+    assert spark.read.parquet(f"{path}_attachments").count() == claims.read_history(spark, path).count() == 1
