@@ -146,3 +146,13 @@ def test_resessionized_sessions_do_not_depend_on_the_batch_split(spark, tmp_path
     for r in results[0]:
         by_user.setdefault(r[0], []).append(r[4])
     assert by_user == {"u1": [3], "u2": [2, 1]}
+
+
+def test_small_files_share_a_batch_up_to_a_size(spark, tmp_path):
+    from tablepipes.streaming.runner import run_until_caught_up
+    landing, batches = str(tmp_path / "landing"), []
+    for i in range(4):
+        _land(spark, [(i,)], "n int", landing, f"f{i}", 1_700_000_000 + i)
+    stream = read_file_stream(spark, landing, "n int", bytes_per_batch=1 << 20)
+    run_until_caught_up(stream, lambda rows, _: batches.append(rows.count()), str(tmp_path / "checkpoint"))
+    assert batches == [4]
