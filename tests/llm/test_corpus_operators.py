@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 from tablepipes.llm import (chat_format, decontamination, exact_dedup, language_id, line_dedup, near_dedup, packing,
                             quality, range_coder, sharding, token_files)
 from tablepipes.llm.token_ids import WordTokenizer, tokenizer_path
+from tablepipes.session import checkpoint_root
 
 SCHEMA = "doc_id long, text string, key string, size string, id string"
 SYLLABLES = ["ba", "ko", "ri", "ten", "mu", "sel", "dor", "vi", "nap", "lu"]
@@ -260,6 +262,28 @@ def test_long_lines_may_differ_in_one_of_twenty_words(spark):
     assert any(len(g) > 5 for g in found.values())
 
 
+def test_two_edits_link_lines_with_few_and_with_many_words(spark):
+    rng = random.Random(12)
+    docs = []
+    for words in range(17, 26):
+        line = prose(rng, words)
+        first, second = [i for i, c in enumerate(line) if c == " "][3:12:8]
+        docs += [line, line[:first] + "x" + line[first + 1: second] + line[second + 1:], line[:2] + " " + line[2:-2] + " " + line[-2:]]
+    found = {r.doc_id: r for r in line_dedup.repeated_lines(spark.createDataFrame(enumerate(docs), "doc_id long, text string")).collect()}
+    assert {i: (found[i].links, found[i].class_id) for i in found} \
+        == {i: (2 - (i % 3 > 0), found[i - i % 3].class_id) for i in range(len(docs))}
+
+
+def test_lines_that_stand_once_take_little_disk(spark):
+    rng = random.Random(13)
+    text = "\n".join(" ".join(f"{rng.randrange(10**6):x}" for _ in range(30)) for _ in range(4000))
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    held = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    before = held()
+    assert line_dedup.repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string")).count() == 4000
+    assert held() - before < len(text) / 4
+
+
 def test_spaces_do_not_count_as_equal_words(spark):
     docs = spark.createDataFrame([(1, " " * 60 + "return first"), (2, " " * 60 + "break")], "doc_id long, text string")
     assert all(r.kept and not r.links for r in line_dedup.repeated_lines(docs).collect())
