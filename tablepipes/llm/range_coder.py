@@ -5,7 +5,8 @@ A block is up to 2048 ids.  Each id is predicted from the two ids before it
 far (order 0).  The three predictions share the coding interval by weights
 that follow their success.  Every block starts from the same state, so blocks
 can be decoded alone; they are also coded side by side, one step of all blocks
-at a time, which is what makes this fast in numpy.
+at a time, which is what makes this fast in numpy.  The tables looked up at
+every step are kept small, so that they stay in the processor's cache.
 """
 
 from __future__ import annotations
@@ -33,13 +34,14 @@ class _Model:
 
     def __init__(self, lanes: int):
         self.base = np.arange(lanes) * SLOTS
-        self.follows_one = np.zeros(lanes * SLOTS, np.int64)
-        self.follows_two = np.zeros(lanes * SLOTS, np.int64)
+        self.follows_one = np.zeros(lanes * SLOTS, np.uint16)
+        self.follows_two = np.zeros(lanes * SLOTS, np.uint16)
         self.trust_two = np.full(lanes, 2000)
         self.trust_one = np.full(lanes, 2000)
-        self.last, self.before_last = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+        # Only the low bits of a context's hash count, so it may overflow.
+        self.last, self.before_last = np.zeros(lanes, np.uint32), np.zeros(lanes, np.uint32)
         self.row = np.arange(lanes) * 256
-        self.seen = np.zeros(lanes * 256, np.int64)
+        self.seen = np.zeros(lanes * 256, np.int32)
         self.steps = 0
 
     def predict(self) -> None:
@@ -47,12 +49,14 @@ class _Model:
             # Frequency of each high byte of an id, in 65536ths, at least one each.
             seen = self.seen.reshape(-1, 256)
             share = 1 + seen * (ONE - 256) // max(1, self.steps)
-            ends = np.cumsum(share, axis=1)
-            ends[:, -1] = ONE
-            self.begins = np.concatenate([np.zeros((len(ends), 1), np.int64), ends], axis=1)
-        self.at_one = self.base + (self.last * 40503 >> 3) % SLOTS
-        self.at_two = self.base + (self.last * 40503 + self.before_last * 60493 >> 3) % SLOTS
-        self.one, self.two = self.follows_one[self.at_one], self.follows_two[self.at_two]
+            begins = np.zeros((len(share), 257), np.int32)
+            np.cumsum(share, axis=1, out=begins[:, 1:])
+            begins[:, -1] = ONE
+            self.begins = begins.ravel()
+        hashed = self.last * 40503
+        self.at_one = self.base + (hashed >> 3 & SLOTS - 1)
+        self.at_two = self.base + (hashed + self.before_last * 60493 >> 3 & SLOTS - 1)
+        self.one, self.two = self.follows_one.take(self.at_one), self.follows_two.take(self.at_two)
         self.width_two = self.trust_two
         self.width_one = (ONE - self.trust_two) * self.trust_one >> 16
 
@@ -62,7 +66,7 @@ class _Model:
         self.follows_one[self.at_one] = ids
         self.follows_two[self.at_two] = ids
         self.seen[self.row + (ids >> 8)] += 1
-        self.last, self.before_last = ids, self.last
+        self.last, self.before_last = ids.astype(np.uint32), self.last
         self.steps += 1
 
 
@@ -146,7 +150,7 @@ def encode(ids: np.ndarray) -> list[tuple[int, bytes]]:
     """Blocks of up to 2048 ids below 65536, each with the checksum of its ids (padded with zeros)."""
     if ids.size and int(ids.max()) >= ONE:
         raise ValueError("ids must be below 65536")
-    blocks = np.zeros((-(-len(ids) // BLOCK), BLOCK), np.int64)
+    blocks = np.zeros((-(-len(ids) // BLOCK), BLOCK), np.uint16)
     blocks.ravel()[: len(ids)] = ids
     coded = []
     for first in range(0, len(blocks), LANES):
@@ -163,10 +167,11 @@ def encode(ids: np.ndarray) -> list[tuple[int, bytes]]:
             coder.narrow(ALL, begin, size, 16)
             left = np.flatnonzero(~(hit_two | hit_one))
             if left.size:
-                high, low = ids_now[left] >> 8, ids_now[left] & 255
-                begin = model.begins[left, high]
-                size = model.begins[left, high + 1] - begin
-                coder.narrow(left, (begin << 8) + low * size, size, 24)
+                missed = ids_now.take(left)
+                at = left * 257 + (missed >> 8)
+                begin = model.begins.take(at)
+                size = model.begins.take(at + 1) - begin
+                coder.narrow(left, (begin << 8) + (missed & 255) * size, size, 24)
             model.learn(ids_now, hit_two, hit_one)
         checks = [zlib.crc32(row) for row in part.astype("<u4")]
         coded += list(zip(checks, coder.finish()))
@@ -179,7 +184,7 @@ def decode(blocks: list[tuple[int, bytes]], count: int) -> np.ndarray:
     for first in range(0, len(blocks), LANES):
         part = blocks[first: first + LANES]
         model, coder = _Model(len(part)), _Decoder([data for _, data in part])
-        columns = np.empty((BLOCK, len(part)), np.int64)
+        columns = np.empty((BLOCK, len(part)), np.uint16)
         for step in range(BLOCK):
             model.predict()
             two, one = model.width_two, model.width_one
@@ -193,14 +198,15 @@ def decode(blocks: list[tuple[int, bytes]], count: int) -> np.ndarray:
             left = np.flatnonzero(~(hit_two | hit_one))
             if left.size:
                 value = coder.value(left, 24)
-                high = np.zeros(len(left), np.int64)
+                row, top = left * 257, value >> 8
+                at = row.copy()
                 for bit in (128, 64, 32, 16, 8, 4, 2, 1):
-                    high += bit * (model.begins[left, high + bit] <= value >> 8)
-                begin = model.begins[left, high]
-                size = model.begins[left, high + 1] - begin
+                    at += bit * (model.begins.take(at + bit) <= top)
+                begin = model.begins.take(at)
+                size = model.begins.take(at + 1) - begin
                 low = (value - (begin << 8)) // size
                 coder.narrow(left, (begin << 8) + low * size, size, 24)
-                ids_now[left] = (high << 8) + low
+                ids_now[left] = (at - row << 8) + low
             columns[step] = ids_now
             model.learn(ids_now, hit_two, hit_one)
         rows = np.ascontiguousarray(columns.T.astype("<u4"))

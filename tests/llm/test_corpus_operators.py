@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 from pathlib import Path
@@ -157,6 +158,14 @@ def test_coded_ids_come_back(ids):
             range_coder.decode([(check ^ 1, data) for check, data in coded], len(ids))
 
 
+def test_coding_keeps_its_format_and_needs_little_memory():
+    ids = np.arange(30_000) ** 2 % 65_521 % 5000
+    coded = range_coder.encode(ids)
+    assert zlib.crc32(b"".join(data for _, data in coded)) == 3675878677
+    tables = [value for value in vars(range_coder._Model(8)).values() if isinstance(value, np.ndarray)]
+    assert sum(table.nbytes for table in tables) <= 8 * 10_000
+
+
 def test_token_files_come_back_in_order(docs, texts, spark, tmp_path):
     path = tokenizer_path("word_bpe_49k.json")
     token_files.write_token_files(docs, str(tmp_path / "tokens"), path, end_id=1)
