@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablepipes.llm.batches import in_slices, to_batch
 from tablepipes.llm.token_ids import tokenizer_path, word_tokenizer
-from tablepipes.session import scratch_path
+from tablepipes.session import scratch_path, small_batches
 from tablepipes.tables import read_table
 
 #: Tokens held at once by a task before they are packed: 4 bytes each.
@@ -142,7 +142,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
             yield from packed(window, SECOND_PASS + (TaskContext.get().partitionId() << 40))
 
     path = scratch_path(spark, "packed-pieces")
-    docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, PIECES_SQL).write.parquet(path)
+    with small_batches(spark, BATCH):
+        docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, PIECES_SQL).write.parquet(path)
     pieces = spark.read.parquet(path)
     left = pieces.where("sequence_id IS NULL")
     windows = (left.agg(F.sum("length")).first()[0] or 0) // WINDOW_TOKENS + 1

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tablepipes.llm import range_coder
 from tablepipes.llm.batches import in_slices, to_batch
 from tablepipes.llm.token_ids import tokenizer_path, word_tokenizer
-from tablepipes.session import scratch_path
+from tablepipes.session import scratch_path, small_batches
 from tablepipes.tables import read_table
 
 #: A segment is closed when it holds this many ids.
@@ -83,8 +83,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     ordered = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")) \
         .repartitionByRange("id").sortWithinPartitions("id")
-    ordered.mapInArrow(run, "part long, first_token long, doc_ids array<long>, lengths array<long>, blocks binary") \
-        .write.parquet(path)
+    with small_batches(spark, BATCH):
+        ordered.mapInArrow(run, "part long, first_token long, doc_ids array<long>, lengths array<long>, blocks binary") \
+            .write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,16 +68,28 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def _setting(spark: SparkSession, name: str, value: str, default: str) -> Iterator[None]:
+    before = spark.conf.get(name, default)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside, the shuffle files of a step go when it ends, not when the driver next collects garbage.
 
     For jobs of many steps whose results are all stored.  A lazy result is to
     be made outside, since it may be run more than once.
     """
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name, "false")
-    spark.conf.set(name, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true", "false")
+
+
+def small_batches(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Inside, Python functions get at most so many rows at once, which the executor and the worker both hold.
+
+    For long texts, of which Spark's usual 10,000 take much memory.  Only steps
+    that run inside are changed, not lazy results.
+    """
+    return _setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(rows), "10000")

@@ -166,6 +166,29 @@ def test_coding_keeps_its_format_and_needs_little_memory():
     assert sum(table.nbytes for table in tables) <= 8 * 10_000
 
 
+@pytest.mark.parametrize("step", ["packed", "written"])
+def test_python_gets_few_texts_at_once(spark, tmp_path, monkeypatch, step):
+    """The texts are made up; what counts is how many rows come in one batch."""
+    docs = spark.range(3000).selectExpr("id AS doc_id", "'a text' AS text").coalesce(1)
+    sizes, folder = spark.sparkContext.accumulator(0), str(tmp_path / "tokens")
+
+    def counted(frame, run, schema, plain=type(docs).mapInArrow):
+        def watched(batches):
+            def seen():
+                for batch in batches:
+                    sizes.add(batch.num_rows > 500)
+                    yield batch
+            return run(seen())
+        return plain(frame, watched, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counted)
+    if step == "packed":
+        packing.pack_documents(docs, tokenizer_path("byte_bpe_50k.json"), end_id=2)
+    else:
+        token_files.write_token_files(docs, folder, tokenizer_path("word_bpe_49k.json"), end_id=1)
+    assert sizes.value == 0
+
+
 def test_token_files_come_back_in_order(docs, texts, spark, tmp_path):
     path = tokenizer_path("word_bpe_49k.json")
     token_files.write_token_files(docs, str(tmp_path / "tokens"), path, end_id=1)
